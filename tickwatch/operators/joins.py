@@ -1,0 +1,23 @@
+"""Join helpers: broadcast only behind a checked size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Upper bound of rows for a dimension or model table to be broadcast.  Baselines hold one
+# row per symbol (a few thousand), the company list one per listed company; both stay far
+# below this even on the largest feeds.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows of the small side.  Larger inputs are
+    returned unmarked, so the join falls back to a shuffle join (AQE may still broadcast
+    from runtime sizes).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
