@@ -205,5 +205,8 @@ company_directory AS (
 
 
 def with_sql(fragments: str, final: str) -> str:
-    """A complete oracle statement: ``WITH <fragments> <final>``."""
-    return "WITH " + fragments.strip().lstrip(",") + "\n" + final
+    """A complete oracle statement: ``WITH <fragments> <final>``.
+
+    ``final`` may start with ``, name AS (...)`` to add common table expressions.
+    """
+    return "WITH " + fragments.strip().lstrip(",") + "\n" + final.strip()
