@@ -32,6 +32,9 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        items = v.tolist() if hasattr(v, "tolist") else v
+        return tuple(_norm(x.asDict() if hasattr(x, "asDict") else x) for x in items)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())
@@ -45,7 +48,7 @@ def _norm(v):
         return _dt.datetime(v.year, v.month, v.day)
     if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, str)):
         items = v.tolist() if hasattr(v, "tolist") else v
-        return tuple(_norm(dict(x) if hasattr(x, "asDict") else x) for x in items)
+        return tuple(_norm(x.asDict() if hasattr(x, "asDict") else x) for x in items)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     return v
