@@ -18,9 +18,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Width of the time slices a series is cut into.  A task then holds at most one slice of
-# one symbol; at 100 TB a minute of the busiest symbol is a few million quotes.
-DEFAULT_BUCKET_MS = 60_000
+# Width of the time slices a series is cut into.  A window task then holds at most one
+# slice of one symbol: for a symbol with 10 % of a 100 TB feed over a month, ten minutes
+# of quotes is roughly 10^8 narrow rows (a few GB, sorted with spill).  Narrower slices
+# bound tasks tighter but grow the per-slice table, which costs time on small feeds.
+DEFAULT_BUCKET_MS = 600_000
 
 _BUCKET = "_slice"
 _PREV = "_prev"
