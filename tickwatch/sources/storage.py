@@ -41,7 +41,8 @@ def quote_date(time_ms: Column) -> Column:
     return F.date_from_unix_date(F.floor(time_ms / F.lit(86_400_000)).cast("int"))
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """Hadoop file system, path object and JVM view for ``path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
@@ -58,7 +59,7 @@ def publish_version(spark: SparkSession, root: str, df: DataFrame, label: str) -
     """
     version = f"{root}/versions/{label}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(version)
-    fs, _, jvm = _fs(spark, root)
+    fs, _, jvm = filesystem(spark, root)
     path = jvm.org.apache.hadoop.fs.Path
     staged = path(f"{root}/_staging/{uuid.uuid4().hex}")
     out = fs.create(staged, False)
