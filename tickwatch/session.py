@@ -56,3 +56,27 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/tickwatch/{purpose}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per session).
+
+    Operators that run Python on executors (grouped-map state functions) are pickled by
+    reference, so workers must import the package.  When it is not installed on the
+    cluster, it is zipped once and distributed with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    if spark.conf.get("tickwatch.shipped", "false") == "true":
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="tickwatch-py-"), "tickwatch.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("tickwatch.shipped", "true")
