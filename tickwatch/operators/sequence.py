@@ -28,6 +28,7 @@ _BUCKET = "_slice"
 _PREV = "_prev"
 _CARRY = "_carry"
 _LAST = "_last"
+_IS_LAST = "_is_last"
 
 
 def previous_in_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -43,17 +44,19 @@ def previous_in_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[str
     if dedupe_on:
         sliced = sliced.dropDuplicates([*keys, _BUCKET, *dedupe_on])
     within = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
-    rows = sliced.withColumn(_PREV, F.lag(F.struct(*cols)).over(within))
+    rows = (sliced.withColumn(_PREV, F.lag(F.struct(*cols)).over(within))
+            .withColumn(_IS_LAST, F.lead(F.lit(1)).over(within).isNull()))
 
-    last = (sliced.groupBy(*keys, _BUCKET)
-            .agg(F.max_by(F.struct(*cols), F.struct(*order)).alias(_LAST)))
+    # The per-slice table is taken from the same windowed rows, so both branches share
+    # one scan and one shuffle (the exchange is reused) instead of decoding twice.
+    last = rows.filter(F.col(_IS_LAST)).select(*keys, _BUCKET, F.struct(*cols).alias(_LAST))
     across = Window.partitionBy(*keys).orderBy(_BUCKET)
     carry = last.select(*keys, _BUCKET, F.lag(_LAST).over(across).alias(_CARRY))
 
     joined = rows.join(carry, [*keys, _BUCKET], "left")
     prev = F.coalesce(F.col(_PREV), F.col(_CARRY))
     return (joined.withColumns({f"{prefix}{c}": prev[c] for c in cols})
-            .drop(_PREV, _CARRY, _BUCKET))
+            .drop(_PREV, _CARRY, _BUCKET, _IS_LAST))
 
 
 def previous_in_scope(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -77,19 +80,16 @@ def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], col:
     sliced = df.withColumn(_BUCKET, bucket).repartition(*keys, _BUCKET)
     within = (Window.partitionBy(*keys, _BUCKET).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = sliced.withColumn(_PREV, F.last(col, ignorenulls=True).over(within))
-
-    last = (sliced.filter(F.col(col).isNotNull()).groupBy(*keys, _BUCKET)
-            .agg(F.max_by(F.col(col), F.struct(*order)).alias(_LAST)))
+    rows = (sliced.withColumn(_PREV, F.last(col, ignorenulls=True).over(within))
+            .withColumn(_IS_LAST, F.lead(F.lit(1)).over(
+                Window.partitionBy(*keys, _BUCKET).orderBy(*order)).isNull()))
+    # One row per slice (its last row) carries the slice's last non-null value; the
+    # carry into a slice is the last non-null value of any earlier slice of the key.
+    last = rows.filter(F.col(_IS_LAST)).select(*keys, _BUCKET, F.col(_PREV).alias(_LAST))
     across = (Window.partitionBy(*keys).orderBy(_BUCKET)
               .rowsBetween(Window.unboundedPreceding, -1))
-    # Buckets without a non-null value still need the carry from earlier buckets, so the
-    # carry table is completed against the list of all buckets of each key.
-    buckets = sliced.select(*keys, _BUCKET).distinct()
-    all_last = buckets.join(last, [*keys, _BUCKET], "left")
-    carry = all_last.select(
-        *keys, _BUCKET,
-        F.last(_LAST, ignorenulls=True).over(across).alias(_CARRY))
+    carry = last.select(*keys, _BUCKET,
+                        F.last(_LAST, ignorenulls=True).over(across).alias(_CARRY))
     joined = rows.join(carry, [*keys, _BUCKET], "left")
     return (joined.withColumn(out, F.coalesce(F.col(_PREV), F.col(_CARRY)))
-            .drop(_PREV, _CARRY, _BUCKET))
+            .drop(_PREV, _CARRY, _BUCKET, _IS_LAST))
