@@ -296,3 +296,17 @@ def test_keyed_messages_round_trip(spark):
         obj = json.loads(r["value"])
         assert set(obj) == {"time", "code", "bid_price", "ask_price", "seq"}
         assert obj["seq"] == r["seq"] and obj["code"] == r["key"]
+
+
+def test_sliced_numbering_matches_row_number(spark):
+    import random
+
+    from tickwatch.operators import sequence
+
+    rng = random.Random(11)
+    rows = [(i, rng.randrange(0, 50_000), "K", 1.0, 2.0) for i in range(500)]
+    df = spark.createDataFrame(rows, QUOTES_DDL)
+    got = {r["seq"]: r["n"] for r in sequence.number_in_sequence(
+        df, ["code"], ["time", "seq"], (F.col("time") / 3000).cast("bigint")).collect()}
+    want = {seq: i + 1 for i, (t, seq) in enumerate(sorted((t, s) for s, t, *_ in rows))}
+    assert got == want

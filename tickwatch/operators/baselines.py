@@ -149,7 +149,12 @@ def rolling_snapshots(returns: DataFrame, period_ms: int = TC.MS_PER_DAY,
 
 def attach_period_snapshot(returns: DataFrame, snapshots: DataFrame,
                            period_ms: int) -> DataFrame:
-    """Inner-join each return to the rolling snapshot of its own period."""
+    """Inner-join each return to the rolling snapshot of its own period.
+
+    The snapshot table has at most one row per code and period, so it is broadcast after
+    a size check and returns are not shuffled by (code, period), which would put a hot
+    symbol's whole period in one task.
+    """
     keyed = returns.withColumn("period", TC.floor_to(F.col("time"), period_ms))
-    snaps = snapshots.select("period", "code", "mean", "stdev")
+    snaps = broadcast_if_small(snapshots.select("period", "code", "mean", "stdev"))
     return keyed.join(snaps, ["code", "period"], "inner").drop("period")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwatch.functions import labels as L
 from tickwatch.functions import prices as P
 from tickwatch.functions import timecols as TC
 from tickwatch.operators.joins import broadcast_if_small
+from tickwatch.operators.sequence import DEFAULT_BUCKET_MS, number_in_sequence
 
 # Dashboard defaults: the form offers intensities 3 to 10.
 DEFAULT_INTENSITY = 3.0
@@ -93,15 +94,18 @@ def anomaly_flags(anomalies: DataFrame, ticker: str) -> DataFrame:
                     F.col("percent_change").alias("text")))
 
 
-def price_series(prices: DataFrame, ticker: str, price_col: str = "ask_price") -> DataFrame:
+def price_series(prices: DataFrame, ticker: str, price_col: str = "ask_price",
+                 bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """One symbol's stored series in (time, seq) order, numbered from 1.
 
-    The filter on code is pushed below the window, so only that symbol's rows are sorted.
+    The filter on code is pushed below the numbering, so only that symbol's rows move;
+    the numbering runs per time slice with running offsets, so even the busiest symbol is
+    spread over many tasks.
     """
     one = prices.filter(F.col("code") == F.lit(ticker))
-    w = Window.partitionBy("code").orderBy("time", "seq")
-    return (one.select(F.row_number().over(w).cast("bigint").alias("point_no"), "time",
-                       F.col(price_col).alias("price")))
+    numbered = number_in_sequence(one, ["code"], ["time", "seq"],
+                                  TC.bucket_of(F.col("time"), bucket_ms), out="point_no")
+    return numbered.select("point_no", "time", F.col(price_col).alias("price"))
 
 
 def series_export(prices: DataFrame, price_col: str = "ask_price") -> DataFrame:

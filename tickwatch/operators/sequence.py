@@ -93,3 +93,24 @@ def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], col:
     joined = rows.join(carry, [*keys, _BUCKET], "left")
     return (joined.withColumn(out, F.coalesce(F.col(_PREV), F.col(_CARRY)))
             .drop(_PREV, _CARRY, _BUCKET, _IS_LAST))
+
+
+def number_in_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                       bucket: Column, out: str = "n") -> DataFrame:
+    """``out`` = 1, 2, ... along ``order`` within ``keys``, without one task per key.
+
+    Rows are numbered within each (key, slice); each slice's offset is the running count
+    of earlier slices, from a small per-slice count table (a partial aggregate).
+    """
+    keys, order = list(keys), list(order)
+    sliced = df.withColumn(_BUCKET, bucket).repartition(*keys, _BUCKET)
+    within = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
+    rows = sliced.withColumn(_PREV, F.row_number().over(within))
+    counts = sliced.groupBy(*keys, _BUCKET).agg(F.count(F.lit(1)).alias(_LAST))
+    before = (Window.partitionBy(*keys).orderBy(_BUCKET)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select(*keys, _BUCKET,
+                            F.coalesce(F.sum(_LAST).over(before), F.lit(0)).alias(_CARRY))
+    joined = rows.join(offsets, [*keys, _BUCKET], "left")
+    return (joined.withColumn(out, (F.col(_PREV) + F.col(_CARRY)).cast("bigint"))
+            .drop(_PREV, _CARRY, _BUCKET))

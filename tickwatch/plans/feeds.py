@@ -8,7 +8,8 @@ from tickwatch.operators import audit as AUD
 from tickwatch.operators import decode as DEC
 from tickwatch.operators import returns as R
 from tickwatch.plans import common as C
-from tickwatch.sources import tables
+from tickwatch.session import run_dir
+from tickwatch.sources import schemas, storage, tables
 
 
 def decode_stock_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,10 +22,17 @@ def decode_forex_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.forex_quotes(spark, data_dir)
 
 
-def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message of either feed that cannot be decoded, with the failing check."""
-    return (DEC.rejects(C.decoded_stock(spark, data_dir), "stock")
-            .unionByName(DEC.rejects(C.decoded_forex(spark, data_dir), "forex")))
+def rejected_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every message of either feed that cannot be decoded, with the failing check.
+
+    The rejects are written to a quarantine table partitioned by feed (a rerun replaces
+    each feed's partition) and returned as read back from it.
+    """
+    rejects = (DEC.rejects(C.decoded_stock(spark, data_dir), "stock")
+               .unionByName(DEC.rejects(C.decoded_forex(spark, data_dir), "forex")))
+    path = f"{out_dir or run_dir(spark, 'rejected_messages')}/quarantine"
+    storage.overwrite_partitions(rejects, path, ["feed"])
+    return spark.read.schema(schemas.REJECTS).parquet(path).select(*schemas.REJECTS.fieldNames())
 
 
 def mid_and_spread(spark: SparkSession, data_dir: str) -> DataFrame:

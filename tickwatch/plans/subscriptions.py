@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwatch.operators import subscriptions as SUB
 from tickwatch.plans import common as C
-from tickwatch.sources import tables
+from tickwatch.session import run_dir
+from tickwatch.sources import storage, tables
 
 
 def stock_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +32,18 @@ def subscribed_forex_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
                                SUB.forex_pairs(tables.channels(spark, data_dir)))
 
 
-def keyed_quote_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch-list stock quotes as (key = symbol, value = JSON) messages."""
-    return SUB.keyed_messages(subscribed_stock_quotes(spark, data_dir))
+KEYED_SCHEMA = "seq bigint, key string, value string"
+
+
+def keyed_quote_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Watch-list stock quotes as (key = symbol, value = JSON) messages.
+
+    The messages are written to a folder keyed by symbol (see ``storage.publish_keyed``)
+    and returned as read back from it.
+    """
+    target = f"{out_dir or run_dir(spark, 'keyed_quote_publish')}/stock_topic"
+    storage.publish_keyed(SUB.keyed_messages(subscribed_stock_quotes(spark, data_dir)), target)
+    return spark.read.schema(KEYED_SCHEMA).json(target)
 
 
 _WATCH = """(SELECT symbol FROM (SELECT symbol FROM nasdaq_companies ORDER BY row_no

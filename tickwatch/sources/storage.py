@@ -77,6 +77,24 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(newest.strip())
 
 
+def publish_keyed(messages: DataFrame, target: str, partitions: int | None = None,
+                  fmt: str = "json", options: dict[str, str] | None = None) -> None:
+    """Write (key, value) messages keyed by ``key``, like a keyed topic.
+
+    For a folder (``fmt`` json or parquet) messages are hash-partitioned by key and kept in
+    seq order within a partition, so one key's messages stay together and ordered, as a
+    topic partition keeps them.  With ``fmt="kafka"`` the rows go to the topic named in
+    ``options`` (requires the Kafka connector on the classpath).
+    """
+    if fmt == "kafka":
+        (messages.select("key", "value").write.format("kafka").options(**(options or {}))
+         .save())
+        return
+    n = partitions or messages.sparkSession.sparkContext.defaultParallelism
+    (messages.repartition(n, "key").sortWithinPartitions("key", "seq")
+     .write.mode("overwrite").options(**(options or {})).format(fmt).save(target))
+
+
 def jdbc_append(df: DataFrame, url: str, table: str, driver: str = DERBY_DRIVER,
                 column_types: str | None = None, batch_size: int = 10_000) -> None:
     """Append rows to a database table from the executors (creates it when absent)."""
