@@ -31,6 +31,20 @@ _LAST = "_last"
 _IS_LAST = "_is_last"
 
 
+def _slice(df: DataFrame, keys: list[str], bucket: Column) -> DataFrame:
+    """Rows with their slice, hash-partitioned by (keys, slice).
+
+    Keys and slice must be non-null (rows without them have no sequence).  Stating that
+    as a filter here gives both branches built on these rows the same plan, so their
+    shuffle is shared instead of recomputed.
+    """
+    with_slice = df.withColumn(_BUCKET, bucket)
+    not_null = F.col(_BUCKET).isNotNull()
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    return with_slice.filter(not_null).repartition(*keys, _BUCKET)
+
+
 def previous_in_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                          cols: Sequence[str], bucket: Column, prefix: str = "prev_",
                          dedupe_on: Sequence[str] | None = None) -> DataFrame:
@@ -40,23 +54,27 @@ def previous_in_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[str
     ``keys + dedupe_on`` are collapsed first, inside the same shuffle as the window.
     """
     keys, order, cols = list(keys), list(order), list(cols)
-    sliced = df.withColumn(_BUCKET, bucket).repartition(*keys, _BUCKET)
+    sliced = _slice(df, keys, bucket)
     if dedupe_on:
         sliced = sliced.dropDuplicates([*keys, _BUCKET, *dedupe_on])
     within = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
-    rows = (sliced.withColumn(_PREV, F.lag(F.struct(*cols)).over(within))
-            .withColumn(_IS_LAST, F.lead(F.lit(1)).over(within).isNull()))
-
-    # The per-slice table is taken from the same windowed rows, so both branches share
-    # one scan and one shuffle (the exchange is reused) instead of decoding twice.
-    last = rows.filter(F.col(_IS_LAST)).select(*keys, _BUCKET, F.struct(*cols).alias(_LAST))
+    rows = sliced.withColumn(_PREV, F.lag(F.struct(*cols)).over(within))
+
+    # The per-slice table is built from the same shuffled rows and takes every column of
+    # them, so column pruning leaves both branches with the same shuffle, which is then
+    # reused: the input is scanned and shuffled once.
+    data_cols = [c for c in sliced.columns if c not in (*keys, _BUCKET)]
+    last = (sliced.groupBy(*keys, _BUCKET)
+            .agg(F.max_by(F.struct(*data_cols), F.struct(*order)).alias(_LAST)))
     across = Window.partitionBy(*keys).orderBy(_BUCKET)
-    carry = last.select(*keys, _BUCKET, F.lag(_LAST).over(across).alias(_CARRY))
+    carry = last.select(*keys, _BUCKET,
+                        F.lag(F.struct(*[F.col(_LAST)[c].alias(c) for c in cols]))
+                        .over(across).alias(_CARRY))
 
     joined = rows.join(carry, [*keys, _BUCKET], "left")
     prev = F.coalesce(F.col(_PREV), F.col(_CARRY))
     return (joined.withColumns({f"{prefix}{c}": prev[c] for c in cols})
-            .drop(_PREV, _CARRY, _BUCKET, _IS_LAST))
+            .drop(_PREV, _CARRY, _BUCKET))
 
 
 def previous_in_scope(df: DataFrame, keys: Sequence[str], order: Sequence[str],
