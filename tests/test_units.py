@@ -310,3 +310,37 @@ def test_sliced_numbering_matches_row_number(spark):
         df, ["code"], ["time", "seq"], (F.col("time") / 3000).cast("bigint")).collect()}
     want = {seq: i + 1 for i, (t, seq) in enumerate(sorted((t, s) for s, t, *_ in rows))}
     assert got == want
+
+
+def test_company_csv_reader(spark, tmp_path):
+    from tickwatch.operators import subscriptions as subs
+    from tickwatch.sources import tables
+
+    # A made-up company list in the published CSV layout.
+    path = tmp_path / "companies.csv"
+    path.write_text(
+        "Symbol,Name,LastSale,MarketCap,IPOyear,Sector,industry\n"
+        "AAA,Alpha Inc.,10.5,1000000,1999,Finance,Banks\n"
+        "BBB,Beta Corp.,n/a,n/a,n/a,n/a,n/a\n"
+        "CCC,\"Gamma, Ltd.\",3.25,,2010,Technology,Software\n")
+    df = tables.companies_from_csv(spark, str(path))
+    rows = df.orderBy("row_no").collect()
+    assert [r["symbol"] for r in rows] == ["AAA", "BBB", "CCC"]
+    assert rows[1]["last_sale"] is None and rows[2]["name"] == "Gamma, Ltd."
+    watch = subs.stock_watchlist(df).collect()
+    assert [(r["position"], r["symbol"]) for r in watch] == [(2, "BBB"), (3, "CCC")]
+
+
+def test_jdbc_round_trip_with_partitioned_read(spark):
+    import uuid
+
+    from tickwatch.sources import storage
+
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    rows = [(i, f"C{i % 3}", float(i)) for i in range(100)]
+    df = spark.createDataFrame(rows, "seq bigint, code string, percent_change double")
+    storage.jdbc_append(df, url, "returns_t", column_types="code VARCHAR(16)")
+    back = storage.jdbc_read(spark, url, "returns_t", partition_column="seq", lower=0,
+                             upper=100, partitions=4)
+    assert back.rdd.getNumPartitions() == 4
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)

@@ -105,6 +105,17 @@ def jdbc_append(df: DataFrame, url: str, table: str, driver: str = DERBY_DRIVER,
     w.mode("append").save()
 
 
-def jdbc_read(spark: SparkSession, url: str, table: str, driver: str = DERBY_DRIVER) -> DataFrame:
-    return (spark.read.format("jdbc").option("url", url).option("dbtable", table)
-            .option("driver", driver).load())
+def jdbc_read(spark: SparkSession, url: str, table: str, driver: str = DERBY_DRIVER,
+              partition_column: str | None = None, lower: int | None = None,
+              upper: int | None = None, partitions: int | None = None) -> DataFrame:
+    """Read a database table; with a numeric partition column, in parallel ranges.
+
+    Filters and column selections on the result are pushed into the database query.
+    """
+    reader = (spark.read.format("jdbc").option("url", url).option("dbtable", table)
+              .option("driver", driver))
+    if partition_column:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", lower).option("upperBound", upper)
+                  .option("numPartitions", partitions or spark.sparkContext.defaultParallelism))
+    return reader.load()

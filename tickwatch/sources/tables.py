@@ -8,6 +8,8 @@ reach the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickwatch.sources import schemas
 
@@ -47,3 +49,29 @@ def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "forex_channels")
+
+
+# Company list as published in CSV form: a header row, then one company per line.
+COMPANY_CSV_COLUMNS = ["Symbol", "Name", "LastSale", "MarketCap", "IPOyear", "Sector", "industry"]
+
+
+def companies_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a company-list CSV into the company table shape.
+
+    Every column is read as text with a declared schema (no inference pass) and numbers
+    are converted with ``try_cast``, so a malformed value becomes NULL instead of failing
+    the read.  row_no follows file order (increasing, not necessarily contiguous), which
+    is what position-based watch lists need.
+    """
+    text = T.StructType([T.StructField(c, T.StringType()) for c in COMPANY_CSV_COLUMNS])
+    raw = spark.read.csv(path, header=True, schema=text, enforceSchema=False)
+    return raw.select(
+        F.monotonically_increasing_id().alias("row_no"),
+        F.col("Symbol").alias("symbol"),
+        F.col("Name").alias("name"),
+        F.col("LastSale").try_cast("double").alias("last_sale"),
+        F.col("MarketCap").try_cast("double").alias("market_cap"),
+        F.col("IPOyear").try_cast("int").alias("ipo_year"),
+        F.col("Sector").alias("sector"),
+        F.col("industry").alias("industry"),
+    )

@@ -54,6 +54,24 @@ def feed_stream(spark: SparkSession, data_dir: str, table: str,
     return reader.parquet(path)
 
 
+def kafka_feed_stream(spark: SparkSession, servers: str, topic: str,
+                      starting_offsets: str = "latest") -> DataFrame:
+    """Stream a quote topic in the feed table's shape (needs the Kafka connector).
+
+    msg_id combines the topic partition and offset (unique per message), msg_key and
+    payload are the UTF-8 key and value, arrival_ts is the broker timestamp.  Partitions
+    of the topic are read in parallel by the executors.
+    """
+    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+           .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
+    return raw.select(
+        (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("msg_id"),
+        F.col("partition").alias("msg_partition"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("payload"),
+        F.col("timestamp").alias("arrival_ts"))
+
+
 def distinct_messages(stream: DataFrame) -> DataFrame:
     """Drop re-landed copies of a message (same msg_id) across and within batches."""
     return stream.withWatermark("arrival_ts", DEDUP_DELAY).dropDuplicatesWithinWatermark(["msg_id"])
@@ -131,10 +149,15 @@ class FeedJob:
             decoded.unpersist()
 
     def start(self, spark: SparkSession, available_now: bool = False,
-              max_files_per_trigger: int | None = None) -> StreamingQuery:
-        """Start the job; ``available_now`` processes what has landed, then stops."""
-        source = distinct_messages(feed_stream(spark, self.data_dir, f"{self.feed}_feed",
-                                               max_files_per_trigger))
+              max_files_per_trigger: int | None = None,
+              source: DataFrame | None = None) -> StreamingQuery:
+        """Start the job; ``available_now`` processes what has landed, then stops.
+
+        ``source`` replaces the feed table's files, e.g. ``kafka_feed_stream(...)``.
+        """
+        messages = source if source is not None else feed_stream(
+            spark, self.data_dir, f"{self.feed}_feed", max_files_per_trigger)
+        source = distinct_messages(messages)
         writer = (source.writeStream.foreachBatch(self.process_batch)
                   .option("checkpointLocation", self.checkpoint)
                   .queryName(f"{self.feed}_feed_{abs(hash(self.out_dir)) % 10**8}"))
