@@ -38,6 +38,17 @@ def parse_payload(payload: Column, schema) -> Column:
     })
 
 
+def parsed_once(parsed: Column) -> Column:
+    """The parsed struct, produced so that each payload is parsed exactly once.
+
+    The optimizer inlines a projected expression into every filter and projection that
+    uses it, so validity checks pushed toward the scan would parse the payload again (once
+    per use).  Emitting the struct from a one-element ``explode`` makes it a generator
+    output, which filters cannot be pushed below, so the parse runs once per message.
+    """
+    return F.explode(F.array(parsed))
+
+
 def is_json_object(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[schemas.CORRUPT_COLUMN].isNull()
 

@@ -151,10 +151,11 @@ def attach_period_snapshot(returns: DataFrame, snapshots: DataFrame,
                            period_ms: int) -> DataFrame:
     """Inner-join each return to the rolling snapshot of its own period.
 
-    The snapshot table has at most one row per code and period, so it is broadcast after
-    a size check and returns are not shuffled by (code, period), which would put a hot
-    symbol's whole period in one task.
+    The snapshot table is derived in the same query (one row per code and period), so it
+    is not counted up front, which would run the returns lineage twice.  AQE sizes it at
+    run time: it is broadcast when small, and otherwise a hot symbol's period is split
+    across tasks by the skew-join handling.
     """
     keyed = returns.withColumn("period", TC.floor_to(F.col("time"), period_ms))
-    snaps = broadcast_if_small(snapshots.select("period", "code", "mean", "stdev"))
+    snaps = snapshots.select("period", "code", "mean", "stdev")
     return keyed.join(snaps, ["code", "period"], "inner").drop("period")

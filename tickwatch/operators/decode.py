@@ -8,7 +8,7 @@ need anyway (see ``operators.sequence``), the reject report de-duplicates on its
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwatch.functions import decoding as D
@@ -25,7 +25,7 @@ def decode_stock(feed: DataFrame) -> DataFrame:
     code is the ticker with one trailing '.NB' removed; prices are scaled from 1/10,000.
     """
     j = D.parse_payload(F.col("payload"), schemas.STOCK_PAYLOAD)
-    parsed = feed.select("msg_id", "arrival_ts", "payload", j.alias("j"))
+    parsed = feed.select("msg_id", "arrival_ts", "payload", D.parsed_once(j).alias("j"))
     ticker, qt = F.col("j.ticker"), F.col("j.quote_time")
     bid4, ask4 = F.col("j.bid_price_4d"), F.col("j.ask_price_4d")
     time = D.integral_number(qt)
@@ -52,7 +52,7 @@ def decode_forex(feed: DataFrame) -> DataFrame:
     real UTC instant, converted to epoch milliseconds.
     """
     j = D.parse_payload(F.col("payload"), schemas.FOREX_PAYLOAD)
-    parsed = feed.select("msg_id", "arrival_ts", "payload", j.alias("j"))
+    parsed = feed.select("msg_id", "arrival_ts", "payload", D.parsed_once(j).alias("j"))
     t, code = F.col("j.time"), F.col("j.code")
     bid_t, ask_t = F.col("j.bid_price"), F.col("j.ask_price")
     instant = F.when(t.rlike(D.FOREX_TIME_PATTERN), t.try_cast("timestamp"))
@@ -86,7 +86,3 @@ def rejects(decoded: DataFrame, feed_name: str) -> DataFrame:
     return (decoded.filter(F.col("reason").isNotNull())
             .select(F.lit(feed_name).alias("feed"), "msg_id", "reason", "payload")
             .dropDuplicates(["msg_id"]))
-
-
-def feed_label(name: str) -> Column:
-    return F.lit(name)

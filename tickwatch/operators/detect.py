@@ -41,9 +41,17 @@ def flag_outside(rows: DataFrame, k: float = P.DEFAULT_K, centered: bool = False
 
 
 def detect(returns: DataFrame, baselines: DataFrame, k: float = P.DEFAULT_K,
-           centered: bool = False) -> DataFrame:
-    """Anomalies of ``returns`` against one baseline row per code (mean, stdev)."""
-    b = broadcast_if_small(baselines.select("code", "mean", "stdev"))
+           centered: bool = False, check_broadcast: bool = True) -> DataFrame:
+    """Anomalies of ``returns`` against one baseline row per code (mean, stdev).
+
+    Baselines read from a stored table are counted and broadcast when small.  Baselines
+    derived in the same query (``check_broadcast=False``) are not counted, since that
+    would run their whole lineage twice; AQE then sizes them at run time and broadcasts
+    them, or splits skewed partitions of a shuffle join.
+    """
+    b = baselines.select("code", "mean", "stdev")
+    if check_broadcast:
+        b = broadcast_if_small(b)
     joined = returns.join(b, "code", "inner")
     return flag_outside(joined, k, centered).select(*ANOMALY_COLUMNS)
 

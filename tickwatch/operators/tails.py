@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwatch.operators.baselines import MIN_SAMPLES
-from tickwatch.operators.joins import broadcast_if_small
 
 # Share of a normal distribution within three standard deviations of its mean.
 NORMAL_SHARE_WITHIN_3SD = 0.9973
@@ -23,7 +22,8 @@ def tail_report(returns: DataFrame, min_samples: int = MIN_SAMPLES,
     """Per code with >= min_samples returns: skewness, excess kurtosis, share within 3 s.
 
     Moments are partial aggregates.  share_within needs each code's mean and stdev, so
-    a second pass joins them back (broadcast: one row per code) and counts.
+    a second pass joins them back (one row per code; AQE broadcasts it at run time) and
+    counts.
     """
     stats = (returns.groupBy("code")
              .agg(F.count(value).alias("n"), F.avg(value).alias("m"),
@@ -31,7 +31,7 @@ def tail_report(returns: DataFrame, min_samples: int = MIN_SAMPLES,
                   F.skewness(value).alias("skewness"), F.kurtosis(value).alias("kurtosis"))
              .filter(F.col("n") >= min_samples))
     within = (F.abs(F.col(value) - F.col("m")) <= 3 * F.col("s")).cast("int")
-    share = (returns.join(broadcast_if_small(stats.select("code", "m", "s")), "code")
+    share = (returns.join(stats.select("code", "m", "s"), "code")
              .groupBy("code").agg(F.avg(within).alias("share_within")))
     degenerate = F.col("m2") == 0
     return (stats.join(share, "code")

@@ -71,7 +71,7 @@ def stock_anomalies(spark: SparkSession, data_dir: str, k: float = 3.0,
 def self_fitted(spark: SparkSession, data_dir: str, k: float = 3.0) -> DataFrame:
     """Stock history judged against baselines fitted on that same history."""
     rets = stock_returns(spark, data_dir)
-    return DET.detect(rets, B.fit_baselines(rets, DEFAULT_FIT_TIME), k)
+    return DET.detect(rets, B.fit_baselines(rets, DEFAULT_FIT_TIME), k, check_broadcast=False)
 
 
 def company_directory(spark: SparkSession, data_dir: str) -> DataFrame:

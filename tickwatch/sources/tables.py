@@ -31,12 +31,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cores when it arrives in fewer splits than cores.
+
+    A feed landed as one file with one row group is read by one task, and the JSON
+    decoding that follows would run single-threaded.  Large feeds arrive in many splits
+    and are returned unchanged, so this never adds a shuffle where the scan is already
+    parallel.  (Decoding parses above this point, see ``decoding.parsed_once``.)
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def stock_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "stock_feed")
+    return spread_scan(read_table(spark, data_dir, "stock_feed"))
 
 
 def forex_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "forex_feed")
+    return spread_scan(read_table(spark, data_dir, "forex_feed"))
 
 
 def companies(spark: SparkSession, data_dir: str) -> DataFrame:
