@@ -98,6 +98,8 @@ def start(spark: SparkSession, source: DataFrame, out_dir: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
         try:
+            if rows.count() == 0:
+                return
             tag = F.lit(batch_id).cast("bigint")
             rets = (rows.filter(~F.col("late") & F.col("percent_change").isNotNull()
                                 & ~F.isnan("percent_change"))

@@ -128,6 +128,10 @@ class FeedJob:
         decode = DEC.decode_forex if self.forex else DEC.decode_stock
         decoded = decode(batch).persist()
         try:
+            # One pass fills the cache that the three writes read; a batch without
+            # messages (e.g. one that only advances the watermark) writes nothing.
+            if decoded.count() == 0:
+                return
             tag = F.lit(batch_id).cast("bigint")
             rejects = DEC.rejects(decoded, self.feed).withColumn("batch_id", tag)
             storage.overwrite_partitions(rejects, self.quarantine_path, ["batch_id"])
