@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from oracle import data_dir
 from tickwatch.operators import detect
-from tickwatch.plans import baselines, common, dashboard, subscriptions
+from tickwatch.plans import baselines, common, dashboard, detection, subscriptions
 from tickwatch.streaming import continuous, rollups
 
 
@@ -123,3 +123,16 @@ def test_continuous_returns_carry_state_across_restart(spark, tmp_path):
     assert rets[4]["lagged_price"] == pytest.approx(0.0111)
     assert rets[4]["percent_change"] == pytest.approx(100 * (0.0121 - 0.0111) / 0.0111)
     assert rets[6]["percent_change"] == -100.0
+
+
+def test_empirical_band_anomalies_are_exactly_the_returns_outside_the_bands(spark):
+    folder = data_dir("sf0.01")
+    got = detection.empirical_band_anomalies(spark, folder).toPandas()
+    bands = baselines.tail_quantiles_approx(spark, folder).toPandas().set_index("code")
+    rets = common.stock_returns(spark, folder).select("seq", "code", "percent_change").toPandas()
+    rets = rets[rets["code"].isin(bands.index)]
+    lo = rets["code"].map(bands["q_low"])
+    hi = rets["code"].map(bands["q_high"])
+    want = set(rets[(rets["percent_change"] < lo) | (rets["percent_change"] > hi)]["seq"])
+    assert set(got["seq"]) == want and len(want) > 0
+    assert len(want) < 0.02 * len(rets)

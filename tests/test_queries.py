@@ -27,6 +27,7 @@ CASES = [
     ("plans.baselines", "sigma_bands", "code"),
     ("plans.baselines", "rolling_refit_snapshots", "time,code"),
     ("plans.baselines", "tail_report", "code"),
+    ("plans.baselines", "baseline_drift", "code"),
     ("plans.detection", "returns_with_bands", "seq"),
     ("plans.detection", "detect_anomalies", "seq"),
     ("plans.detection", "centered_anomaly_scores", "seq"),

@@ -159,3 +159,25 @@ def attach_period_snapshot(returns: DataFrame, snapshots: DataFrame,
     keyed = returns.withColumn("period", TC.floor_to(F.col("time"), period_ms))
     snaps = snapshots.select("period", "code", "mean", "stdev")
     return keyed.join(snaps, ["code", "period"], "inner").drop("period")
+
+
+def drift(snapshots_latest: DataFrame, fitted: DataFrame, fit_time: int) -> DataFrame:
+    """How far each code's current snapshot is from a fit on the stored returns.
+
+    Rows for codes with both: snapshot and fitted mean/stdev, n, the mean shift in
+    snapshot standard deviations, the stdev ratio, and the snapshot's age in days at
+    ``fit_time``.  Ratios are NULL when the snapshot stdev is 0 or NULL.
+    """
+    snap = snapshots_latest.select("code", F.col("time").alias("snapshot_time"),
+                                   F.col("mean").alias("snapshot_mean"),
+                                   F.col("stdev").alias("snapshot_stdev"))
+    fit = fitted.select("code", "n", F.col("mean").alias("fitted_mean"),
+                        F.col("stdev").alias("fitted_stdev"))
+    sd = F.when(F.col("snapshot_stdev") != 0, F.col("snapshot_stdev"))
+    return (fit.join(broadcast_if_small(snap), "code", "inner")
+            .select("code", "snapshot_time", "snapshot_mean", "snapshot_stdev", "n",
+                    "fitted_mean", "fitted_stdev",
+                    F.try_divide(F.col("fitted_mean") - F.col("snapshot_mean"), sd)
+                    .alias("mean_shift_sd"),
+                    F.try_divide(F.col("fitted_stdev"), sd).alias("stdev_ratio"),
+                    ((F.lit(fit_time) - F.col("snapshot_time")) / 86400.0).alias("age_days")))

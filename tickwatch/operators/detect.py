@@ -86,3 +86,17 @@ def bursts(anomalies: DataFrame, gap_ms: int, min_count: int,
                  F.max("time").alias("end_time"), F.sum("percent_change").alias("total_change"))
             .filter(F.col("n") >= min_count)
             .select("code", "direction", "start_time", "end_time", "n", "total_change"))
+
+
+def outside_quantile_band(returns: DataFrame, bands: DataFrame) -> DataFrame:
+    """Returns strictly below q_low or above q_high of their code's empirical band.
+
+    Where tails are fat, the k-sigma band flags more moves than its nominal coverage;
+    quantile bands keep the flagged share at the chosen tail probability.  ``bands`` is
+    derived in the same query, so it is left to AQE to broadcast at run time.
+    """
+    b = bands.select("code", "q_low", "q_high")
+    return (returns.join(b, "code", "inner")
+            .filter((F.col("percent_change") < F.col("q_low"))
+                    | (F.col("percent_change") > F.col("q_high")))
+            .select("seq", "time", "code", "percent_change", "q_low", "q_high"))

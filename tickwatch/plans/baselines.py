@@ -37,6 +37,13 @@ def sigma_bands(spark: SparkSession, data_dir: str, k: float = 3.0) -> DataFrame
     return B.sigma_bands(C.latest_baselines(spark, data_dir), k)
 
 
+def baseline_drift(spark: SparkSession, data_dir: str,
+                   fit_time: int = C.DEFAULT_FIT_TIME) -> DataFrame:
+    """Drift of each current snapshot from a fit on all stored returns (is a refit due?)."""
+    fitted = B.fit_baselines(C.stock_returns(spark, data_dir), fit_time)
+    return B.drift(C.latest_baselines(spark, data_dir), fitted, fit_time)
+
+
 def rolling_refit_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily refit replayed: per code and UTC day, the baseline from earlier days only."""
     snaps = B.rolling_snapshots(C.stock_returns(spark, data_dir), TC.MS_PER_DAY)
@@ -74,6 +81,18 @@ SIGMA_BANDS_SQL = C.with_sql(
     """SELECT code, mean, stdev, mean + 3 * stdev AS upper_limit, mean - 3 * stdev AS lower_limit
        FROM latest_baselines""")
 
+BASELINE_DRIFT_SQL = C.with_sql(
+    C.STOCK_RETURNS_SQL + "," + C.LATEST_BASELINES_SQL,
+    f"""SELECT f.code, b.time AS snapshot_time, b.mean AS snapshot_mean,
+               b.stdev AS snapshot_stdev, f.n, f.mean AS fitted_mean, f.stdev AS fitted_stdev,
+               CASE WHEN b.stdev <> 0 THEN (f.mean - b.mean) / b.stdev END AS mean_shift_sd,
+               CASE WHEN b.stdev <> 0 THEN f.stdev / b.stdev END AS stdev_ratio,
+               ({C.DEFAULT_FIT_TIME} - b.time) / 86400.0 AS age_days
+        FROM (SELECT code, count(*) AS n, avg(percent_change) AS mean,
+                     stddev_samp(percent_change) AS stdev
+              FROM stock_returns GROUP BY code HAVING count(*) >= 30) f
+        JOIN latest_baselines b ON f.code = b.code""")
+
 ROLLING_REFIT_SNAPSHOTS_SQL = C.with_sql(
     C.STOCK_RETURNS_SQL,
     """SELECT d.day_start // 1000 AS time, d.code, avg(r.percent_change) AS mean,

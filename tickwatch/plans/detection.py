@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickwatch.functions import timecols as TC
 from tickwatch.operators import baselines as B
 from tickwatch.operators import detect as DET
+from tickwatch.operators import tails as TL
 from tickwatch.plans import common as C
 from tickwatch.sources import tables
 
@@ -71,6 +72,12 @@ def anomaly_bursts(spark: SparkSession, data_dir: str, gap_ms: int = BURST_GAP_M
     return DET.bursts(C.stock_anomalies(spark, data_dir), gap_ms, min_count)
 
 
+def empirical_band_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns outside their symbol's empirical 0.15 % / 99.85 % quantile band."""
+    rets = C.stock_returns(spark, data_dir)
+    return DET.outside_quantile_band(rets, TL.tail_quantiles(rets))
+
+
 RETURNS_WITH_BANDS_SQL = C.with_sql(
     C.STOCK_RETURNS_SQL + "," + C.LATEST_BASELINES_SQL,
     """SELECT r.seq, r.time, r.code, r.percent_change, b.mean + 3 * b.stdev AS upper_limit,
