@@ -1,5 +1,6 @@
 """Stored tables: reruns, restarts and atomic publication; stream equals batch."""
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ def test_price_backfill_rerun_leaves_same_table(spark):
     assert first == rows(common.stock_returns(spark, folder), "seq", "percent_change")
     quarantine = spark.read.parquet(f"{out}/quarantine")
     assert quarantine.count() == quarantine.select("msg_id").distinct().count()
+    staging = os.path.join(out, "_staging")
+    assert not os.path.exists(staging) or os.listdir(staging) == []
 
 
 def test_snapshot_append_keeps_earlier_snapshots(spark):

@@ -48,6 +48,13 @@ def filesystem(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (staging data), recursively."""
+    fs, hpath, _ = filesystem(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
 def publish_version(spark: SparkSession, root: str, df: DataFrame, label: str) -> str:
     """Write ``df`` as a new version of the table at ``root`` and switch readers to it.
 
