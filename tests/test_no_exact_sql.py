@@ -2,13 +2,11 @@
 
 import json
 import math
-import re
 import tempfile
 import time
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from oracle import data_dir
 from tickwatch.operators import detect

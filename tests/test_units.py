@@ -344,3 +344,19 @@ def test_jdbc_round_trip_with_partitioned_read(spark):
                              upper=100, partitions=4)
     assert back.rdd.getNumPartitions() == 4
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_dates_do_not_depend_on_session_zone(spark):
+    from tickwatch.functions import timecols
+
+    # 2025-03-10 03:30 UTC is 2025-03-09 23:30 in New York (daylight time since 07:00 UTC).
+    df = spark.createDataFrame([(1741577400000,)], "t bigint")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ["UTC", "Asia/Tokyo", "America/Los_Angeles"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = df.select(timecols.local_date(F.col("t")).alias("ny"),
+                            timecols.utc_date(F.col("t")).alias("utc")).first()
+            assert (row["ny"], row["utc"]) == (dt.date(2025, 3, 9), dt.date(2025, 3, 10))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -31,12 +31,13 @@ def utc_date(time_ms: Column) -> Column:
 
 
 def local_date(time_ms: Column, tz: str = MARKET_TZ) -> Column:
-    """Calendar date of an epoch-ms time in zone ``tz`` (daylight time applied)."""
-    return F.to_date(F.from_utc_timestamp(F.timestamp_millis(time_ms), tz))
+    """Calendar date of an epoch-ms time in zone ``tz`` (daylight time applied).
 
-
-def epoch_ms_of_ts(ts: Column) -> Column:
-    return F.unix_millis(ts)
+    The instant is shifted to the zone's wall clock and the date taken from its epoch
+    seconds, so the result does not depend on the session time zone.
+    """
+    wall = F.from_utc_timestamp(F.timestamp_millis(time_ms), tz)
+    return F.date_from_unix_date(F.floor(F.unix_seconds(wall) / 86400).cast("int"))
 
 
 def local_midnight_ms(date_text: str, tz: str = MARKET_TZ) -> int:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwatch.operators import decode as DEC
-from tickwatch.operators import detect as DET
 from tickwatch.operators import returns as R
 from tickwatch.plans import common as C
 from tickwatch.session import run_dir
