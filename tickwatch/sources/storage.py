@@ -30,9 +30,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 
     With dynamic partition overwrite a rerun, or a run after a failure part-way, replaces
     the same partitions with the same rows, so the table never holds a row twice.
-    Rows are clustered by the partition columns first so each task writes few files.
+    Rows are rebalanced by the partition columns: AQE groups each partition value into
+    tasks of the advisory size, splitting a large value (a busy day, a whole batch) over
+    many tasks and files instead of one task per value.
     """
-    (df.repartition(*partition_by).write
+    (df.hint("rebalance", *partition_by).write
      .option("partitionOverwriteMode", "dynamic")
      .mode("overwrite").partitionBy(*partition_by).parquet(path))
 
