@@ -52,3 +52,21 @@ def test_stored_prices_prune_by_quote_date(spark):
 def test_unknown_ticker_gives_no_points(spark):
     df = dashboard.ticker_price_series(spark, data_dir("sf0.001"), ticker="NO-SUCH-CODE")
     assert df.count() == 0
+
+
+def test_per_symbol_windows_are_sliced_by_time(spark):
+    import re
+
+    for fn in (returns.percent_returns, detection.anomaly_bursts):
+        text = plan(fn(spark, data_dir("sf0.001")))
+        for spec in re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", text):
+            items = [i.strip() for i in spec.split(",")]
+            parts = [i for i in items if " ASC" not in i and " DESC" not in i]
+            order = [i for i in items if " ASC" in i or " DESC" in i]
+            if not any(p.startswith("code#") for p in parts):
+                continue
+            # Either a window over quotes within (code, slice), or one over the small
+            # per-slice table of a code, ordered by slice.
+            sliced = any(p.startswith("_slice#") for p in parts)
+            over_slices = order and order[0].startswith("_slice#")
+            assert sliced or over_slices, (fn.__name__, spec)
