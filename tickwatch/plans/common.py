@@ -164,7 +164,8 @@ forex_lagged AS (
          lag((bid_price + ask_price) / 2) OVER (PARTITION BY code ORDER BY time, seq) AS lagged_mid_price
   FROM forex_quotes),
 forex_returns AS (
-  SELECT seq, time, code, bid_price, ask_price, mid_price, bid_ask_spread, lagged_mid_price,
+  SELECT seq, CAST(current_timestamp AS TIMESTAMP) AS processing_time, time, code,
+         bid_price, ask_price, mid_price, bid_ask_spread, lagged_mid_price,
          (mid_price - lagged_mid_price) / lagged_mid_price * 100 AS percent_change
   FROM forex_lagged WHERE lagged_mid_price IS NOT NULL AND lagged_mid_price <> 0)
 """

@@ -169,8 +169,9 @@ stream_snaps AS (
 
 FOREX_STREAM_PRICES_SQL = C.with_sql(
     _FOREX_STREAM,
-    """SELECT seq, time, code, bid_price, ask_price, mid_price, bid_ask_spread, lagged_mid_price,
-              percent_change FROM forex_stream_prices""")
+    """SELECT seq, CAST(current_timestamp AS TIMESTAMP) AS processing_time, time, code,
+              bid_price, ask_price, mid_price, bid_ask_spread, lagged_mid_price, percent_change
+       FROM forex_stream_prices""")
 
 FOREX_STREAM_JOB_SQL = C.with_sql(
     _FOREX_STREAM,
