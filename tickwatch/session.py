@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 # small feeds keep one task per core; large feeds have partitions far above it anyway.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    # Jobs run unattended; no web UI is started.
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
