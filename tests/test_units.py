@@ -360,3 +360,12 @@ def test_dates_do_not_depend_on_session_zone(spark):
             assert (row["ny"], row["utc"]) == (dt.date(2025, 3, 9), dt.date(2025, 3, 10))
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_json_records_of_bubbles(spark):
+    import json
+
+    rows = spark.createDataFrame([("A", 1.5, -2.0, 3, None)],
+                                 "name string, x double, y double, z bigint, color string")
+    got = [json.loads(r["json"]) for r in reports.json_records(rows).collect()]
+    assert got == [{"name": "A", "x": 1.5, "y": -2.0, "z": 3}]

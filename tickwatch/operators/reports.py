@@ -121,3 +121,8 @@ def series_export(prices: DataFrame, price_col: str = "ask_price") -> DataFrame:
         "code", "day",
         F.transform("pts", lambda p: F.struct(p["time"].alias("time"),
                                               p["price"].alias("price"))).alias("points"))
+
+
+def json_records(df: DataFrame) -> DataFrame:
+    """One JSON object per row (column names as keys), as chart and API responses use."""
+    return df.select(F.to_json(F.struct(*df.columns)).alias("json"))
