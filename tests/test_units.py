@@ -369,3 +369,14 @@ def test_json_records_of_bubbles(spark):
                                  "name string, x double, y double, z bigint, color string")
     got = [json.loads(r["json"]) for r in reports.json_records(rows).collect()]
     assert got == [{"name": "A", "x": 1.5, "y": -2.0, "z": 3}]
+
+
+def test_flag_title_truncates_and_never_overflows(spark):
+    from tickwatch.functions import labels
+
+    df = spark.createDataFrame([(1.0, 4.99), (-2.0, 0.5), (0.0, 3.0), (5.0, 1e25), (1.0, None)],
+                               "pct double, score double")
+    got = [r[0] for r in df.select(labels.flag_title(F.col("pct"), F.col("score"))).collect()]
+    assert got[:3] == ["+4", "-0", "-3"]
+    assert got[3].startswith("+1") and len(got[3]) == 27
+    assert got[4] is None

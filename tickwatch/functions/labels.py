@@ -12,7 +12,10 @@ def flag_title(pct: Column, num_of_std_away: Column) -> Column:
     NULL when the score is NULL.
     """
     sign = F.when(pct > 0, F.lit("+")).otherwise(F.lit("-"))
-    truncated = F.when(num_of_std_away.isNotNull(), num_of_std_away.cast("bigint").cast("string"))
+    # Scores are non-negative; x - x % 1 truncates exactly in double arithmetic, and
+    # formatting that double keeps every digit without the overflow of a bigint cast.
+    whole = num_of_std_away - num_of_std_away % 1
+    truncated = F.when(num_of_std_away.isNotNull(), F.format_string("%.0f", whole))
     return F.concat(sign, truncated)
 
 
