@@ -380,3 +380,12 @@ def test_flag_title_truncates_and_never_overflows(spark):
     assert got[:3] == ["+4", "-0", "-3"]
     assert got[3].startswith("+1") and len(got[3]) == 27
     assert got[4] is None
+
+
+def test_absurd_quote_time_gets_no_date_instead_of_failing(spark):
+    from tickwatch.functions import timecols
+
+    df = spark.createDataFrame([(5_000_000_000_000_000,), (1741577400000,)], "t bigint")
+    got = df.select(timecols.utc_date(F.col("t")), timecols.local_date(F.col("t"))).collect()
+    assert tuple(got[0]) == (None, None)
+    assert tuple(got[1]) == (dt.date(2025, 3, 10), dt.date(2025, 3, 9))

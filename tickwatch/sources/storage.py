@@ -10,6 +10,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwatch.functions.timecols import utc_date
+
 # The JDBC driver bundled with Spark; the web front end's database is reached through the
 # same writer with its own URL and driver.
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
@@ -40,7 +42,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 
 
 def quote_date(time_ms: Column) -> Column:
-    return F.date_from_unix_date(F.floor(time_ms / F.lit(86_400_000)).cast("int"))
+    """UTC date partition value of an epoch-ms quote time (NULL when out of range)."""
+    return utc_date(time_ms)
 
 
 def filesystem(spark: SparkSession, path: str):
