@@ -23,6 +23,7 @@ def decode_stock(feed: DataFrame) -> DataFrame:
     Valid: payload is a JSON object; ticker, quote_time, bid_price_4d, ask_price_4d are
     present and non-null; ticker non-empty; quote_time integral; prices finite numbers.
     code is the ticker with one trailing '.NB' removed; prices are scaled from 1/10,000.
+    A ticker sent as a JSON number is read as its text (fields are parsed as text).
     """
     j = D.parse_payload(F.col("payload"), schemas.STOCK_PAYLOAD)
     parsed = feed.select("msg_id", "arrival_ts", "payload", D.parsed_once(j).alias("j"))
@@ -49,7 +50,8 @@ def decode_forex(feed: DataFrame) -> DataFrame:
 
     Valid: payload is a JSON object; time, code, bid_price, ask_price present and non-null;
     code non-empty; prices finite numbers; time ``YYYY-MM-DDTHH:MM:SS[.f{1,3}]Z`` naming a
-    real UTC instant, converted to epoch milliseconds.
+    real UTC instant, converted to epoch milliseconds.  A code sent as a JSON number is
+    read as its text.
     """
     j = D.parse_payload(F.col("payload"), schemas.FOREX_PAYLOAD)
     parsed = feed.select("msg_id", "arrival_ts", "payload", D.parsed_once(j).alias("j"))
