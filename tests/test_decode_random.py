@@ -155,8 +155,9 @@ def test_random_forex_payloads_decode_as_specified(spark, seed):
         if want[0] == "bad_value" and isinstance(json.loads(p).get("code"), int):
             # Known deviation: a numeric code is decoded as its text, although the rules
             # ask for a JSON string (no such message occurs in the feeds).
-            assert row["reason"] is None and row["code"] == str(json.loads(p)["code"])
-            continue
+            obj = json.loads(p)
+            obj["code"] = str(obj["code"])
+            want = expected_forex(json.dumps(obj))
         assert row["reason"] == want[0], (p, row["reason"], want)
         if want[0] is None:
             assert (row["time"], row["code"], row["bid_price"], row["ask_price"]) == want[1:], p
