@@ -86,23 +86,28 @@ def daily_counts(anomalies: DataFrame, tz: str = TC.MARKET_TZ) -> DataFrame:
             .agg(F.count("*").alias("n"), F.count("num_of_std_away").alias("scored")))
 
 
-def anomaly_flags(anomalies: DataFrame, ticker: str) -> DataFrame:
-    """Chart flags of one symbol: x = time, signed truncated score title, text = change."""
-    return (anomalies.filter(F.col("code") == F.lit(ticker))
+def anomaly_flags(anomalies: DataFrame, ticker: str | None = None) -> DataFrame:
+    """Chart flags of one symbol: x = time, signed truncated score title, text = change.
+
+    Without ``ticker`` the rows are taken as already restricted to one symbol.
+    """
+    one = anomalies if ticker is None else anomalies.filter(F.col("code") == F.lit(ticker))
+    return (one
             .select("seq", F.col("time").alias("x"),
                     L.flag_title(F.col("percent_change"), F.col("num_of_std_away")).alias("title"),
                     F.col("percent_change").alias("text")))
 
 
-def price_series(prices: DataFrame, ticker: str, price_col: str = "ask_price",
+def price_series(prices: DataFrame, ticker: str | None = None, price_col: str = "ask_price",
                  bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """One symbol's stored series in (time, seq) order, numbered from 1.
 
     The filter on code is pushed below the numbering, so only that symbol's rows move;
     the numbering runs per time slice with running offsets, so even the busiest symbol is
-    spread over many tasks.
+    spread over many tasks.  Without ``ticker`` the rows are taken as already restricted
+    to one symbol.
     """
-    one = prices.filter(F.col("code") == F.lit(ticker))
+    one = prices if ticker is None else prices.filter(F.col("code") == F.lit(ticker))
     numbered = number_in_sequence(one, ["code"], ["time", "seq"],
                                   TC.bucket_of(F.col("time"), bucket_ms), out="point_no")
     return numbered.select("point_no", "time", F.col(price_col).alias("price"))

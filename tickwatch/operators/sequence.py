@@ -28,7 +28,6 @@ _BUCKET = "_slice"
 _PREV = "_prev"
 _CARRY = "_carry"
 _LAST = "_last"
-_IS_LAST = "_is_last"
 
 
 def _slice(df: DataFrame, keys: list[str], bucket: Column) -> DataFrame:
@@ -95,22 +94,23 @@ def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], col:
                   bucket: Column, out: str) -> DataFrame:
     """``out`` = last non-null ``col`` at or before each row within ``keys`` (same slicing)."""
     keys, order = list(keys), list(order)
-    sliced = df.withColumn(_BUCKET, bucket).repartition(*keys, _BUCKET)
+    sliced = _slice(df, keys, bucket)
     within = (Window.partitionBy(*keys, _BUCKET).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = (sliced.withColumn(_PREV, F.last(col, ignorenulls=True).over(within))
-            .withColumn(_IS_LAST, F.lead(F.lit(1)).over(
-                Window.partitionBy(*keys, _BUCKET).orderBy(*order)).isNull()))
-    # One row per slice (its last row) carries the slice's last non-null value; the
-    # carry into a slice is the last non-null value of any earlier slice of the key.
-    last = rows.filter(F.col(_IS_LAST)).select(*keys, _BUCKET, F.col(_PREV).alias(_LAST))
+    rows = sliced.withColumn(_PREV, F.last(col, ignorenulls=True).over(within))
+    # One row per slice: its last row with a non-null value (whole row, so the shuffle is
+    # shared with ``rows``), then the last non-null value of any earlier slice of the key.
+    data_cols = [c for c in sliced.columns if c not in (*keys, _BUCKET)]
+    present = F.col(col).isNotNull()
+    last = (sliced.groupBy(*keys, _BUCKET)
+            .agg(F.max_by(F.struct(*data_cols), F.when(present, F.struct(*order))).alias(_LAST)))
     across = (Window.partitionBy(*keys).orderBy(_BUCKET)
               .rowsBetween(Window.unboundedPreceding, -1))
     carry = last.select(*keys, _BUCKET,
-                        F.last(_LAST, ignorenulls=True).over(across).alias(_CARRY))
+                        F.last(F.col(_LAST)[col], ignorenulls=True).over(across).alias(_CARRY))
     joined = rows.join(carry, [*keys, _BUCKET], "left")
     return (joined.withColumn(out, F.coalesce(F.col(_PREV), F.col(_CARRY)))
-            .drop(_PREV, _CARRY, _BUCKET, _IS_LAST))
+            .drop(_PREV, _CARRY, _BUCKET))
 
 
 def number_in_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -121,10 +121,13 @@ def number_in_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     of earlier slices, from a small per-slice count table (a partial aggregate).
     """
     keys, order = list(keys), list(order)
-    sliced = df.withColumn(_BUCKET, bucket).repartition(*keys, _BUCKET)
+    sliced = _slice(df, keys, bucket)
     within = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
     rows = sliced.withColumn(_PREV, F.row_number().over(within))
-    counts = sliced.groupBy(*keys, _BUCKET).agg(F.count(F.lit(1)).alias(_LAST))
+    # Counting whole-row structs keeps every column in this branch, so the shuffle is
+    # shared with ``rows`` instead of recomputed.
+    data_cols = [c for c in sliced.columns if c not in (*keys, _BUCKET)]
+    counts = sliced.groupBy(*keys, _BUCKET).agg(F.count(F.struct(*data_cols)).alias(_LAST))
     before = (Window.partitionBy(*keys).orderBy(_BUCKET)
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select(*keys, _BUCKET,

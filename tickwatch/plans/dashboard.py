@@ -10,11 +10,15 @@ from tickwatch.plans import common as C
 from tickwatch.sources import tables
 
 
-def busiest_code(returns: DataFrame) -> str | None:
-    """Code with the most stored price rows (ties: smallest code); one aggregated row."""
+def busiest_code(returns: DataFrame) -> DataFrame:
+    """One-row frame holding the code with the most stored price rows (ties: smallest).
+
+    Kept as a frame so a report can semi-join on it inside its own plan, without a round
+    trip through the driver; ``limit(1)`` bounds it to one row, so it is broadcast.
+    """
     top = (returns.groupBy("code").count()
-           .orderBy(F.col("count").desc(), F.col("code")).limit(1).collect())
-    return top[0]["code"] if top else None
+           .orderBy(F.col("count").desc(), F.col("code")).limit(1).select("code"))
+    return F.broadcast(top)
 
 
 def recent_anomalies(spark: SparkSession, data_dir: str, since_ms: int = C.SINCE_MS,
@@ -79,14 +83,18 @@ def daily_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticker_price_series(spark: SparkSession, data_dir: str, ticker: str | None = None) -> DataFrame:
     """One symbol's stored series (ask price) in time order; default: the busiest symbol."""
     prices = C.stock_returns(spark, data_dir)
-    code = ticker if ticker is not None else busiest_code(prices)
-    return REP.price_series(prices, code)
+    if ticker is not None:
+        return REP.price_series(prices, ticker)
+    return REP.price_series(prices.join(busiest_code(prices), "code", "left_semi"))
 
 
 def ticker_anomaly_flags(spark: SparkSession, data_dir: str, ticker: str | None = None) -> DataFrame:
     """Chart flags for one symbol's anomalies; default: the busiest symbol."""
-    code = ticker if ticker is not None else busiest_code(C.stock_returns(spark, data_dir))
-    return REP.anomaly_flags(C.stock_anomalies(spark, data_dir), code)
+    anomalies = C.stock_anomalies(spark, data_dir)
+    if ticker is not None:
+        return REP.anomaly_flags(anomalies, ticker)
+    chosen = busiest_code(C.stock_returns(spark, data_dir))
+    return REP.anomaly_flags(anomalies.join(chosen, "code", "left_semi"))
 
 
 def price_series_export(spark: SparkSession, data_dir: str) -> DataFrame:
