@@ -3,11 +3,11 @@
 Jaccard distance is a metric, so documents can be joined around pivots.  Unrelated texts
 all lie at distance one from each other, where no pivot tells them apart; regions are
 therefore first opened by signatures that every linked pair must share (see
-``_signatures``), with the smallest document of each signature as its pivot.  A region too
-large for one task is cut into Voronoi cells around several pivots; a document within
-twice the link distance of a cell's border is copied into that cell, which by the triangle
-inequality keeps every linked pair together in some cell.  Cells are cut again while they
-are large, and at last joined exactly, block against block.
+``_signatures``): whatever they connect is one region.  A region too large for one task is
+cut into Voronoi cells around several pivots; a document within twice the link distance of
+a cell's border is copied into that cell, which by the triangle inequality keeps every
+linked pair together in some cell.  Cells are cut again while they are large, and at last
+joined exactly, block against block.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from tickwatch.llm.common import map_batches, map_partitions, stored, table
 from tickwatch.llm.components import components
 from tickwatch.llm.shingles import scrambled, shingle_set
 
-REGION_ROWS = 256
+REGION_ROWS = 1024
 PIVOTS = 8
 CUTS = 2
 SMALL_PARTS = 12
@@ -124,8 +124,9 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     shared = count > 1
     column, owner = (np.cumsum(shared) - 1)[column[shared[column]]], owner[shared[column]]
     out = np.zeros((len(left), len(right)), np.float32)
-    step = max(1, 4_000_000 // len(sets))
-    for low in range(0, int(shared.sum()), step):
+    total = int(shared.sum())
+    step = min(total, max(1, 4_000_000 // len(sets)))
+    for low in range(0, total, step or 1):
         here = (column >= low) & (column < low + step)
         has = np.zeros((len(sets), step), np.float32)
         has[owner[here], column[here] - low] = 1
@@ -185,91 +186,109 @@ def _links(links: list[tuple[int, int]]) -> pa.RecordBatch:
 
 
 def _cells(same: int, of: int):
-    """Link each row to the pivots it is near, and place it in its Voronoi cells.
+    """Compare each row with the pivots of its region, and name the Voronoi cells it is in.
 
-    Gives a row per cell: the pivot and whether the document links to it.  Documents that
-    link to one pivot are connected already, so only cells with others need more work.
+    Gives a row for each pivot within reach: whether the document links to it and whether
+    it is the nearest one.
     """
     reach = 2 * (1 - same / of) + 1e-9
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        region, doc, pivot, linked = [], [], [], []
+        kept, pivot, linked, nearest = [], [], [], []
         values = batch.column("shingles")
-        for k, (r, d, pivots) in enumerate(zip(batch.column("region").to_pylist(),
-                                               batch.column("doc_id").to_pylist(),
-                                               batch.column("pivots"))):
+        for k, pivots in enumerate(batch.column("pivots")):
             own = np.asarray(values[k].values)
             others = [(p["doc_id"].as_py(), np.asarray(p["shingles"].values)) for p in pivots]
             both = _overlaps([own], [s for _, s in others])[0]
             union = np.array([len(own) + len(s) for _, s in others]) - both
             away = 1 - both / union
             for j in np.flatnonzero(away <= away.min() + reach):
-                region.append(r)
-                doc.append(d)
+                kept.append(k)
                 pivot.append(others[j][0])
                 linked.append(bool(of * both[j] >= same * union[j]))
-        return pa.record_batch({"region": pa.array(region, pa.int64()), "doc_id": pa.array(doc, pa.int64()),
-                                "pivot": pa.array(pivot, pa.int64()), "linked": pa.array(linked, pa.bool_())})
+                nearest.append(bool(j == away.argmin()))
+        rows = batch.select(["region", "doc_id", "closed"]).take(pa.array(kept, pa.int64()))
+        return pa.RecordBatch.from_arrays(
+            [*rows.columns, pa.array(pivot, pa.int64()), pa.array(linked, pa.bool_()), pa.array(nearest, pa.bool_())],
+            names=["region", "doc_id", "closed", "pivot", "linked", "nearest"])
     return run
 
 
-def _with_sets(rows: DataFrame, sets: DataFrame) -> DataFrame:
-    return rows.join(sets, "doc_id")
-
-
 def _join_small(rows: DataFrame, sets: DataFrame, same: int, of: int) -> DataFrame:
-    """Exact links inside regions of at most a block of rows."""
-    dealt = _with_sets(rows, sets).repartition("region").sortWithinPartitions("region")
+    """Exact links inside regions of about a block of rows each."""
+    dealt = (rows.select("region", "doc_id").join(sets, "doc_id")
+             .repartition("region").sortWithinPartitions("region"))
     return map_partitions(dealt, _join_regions(same, of), "a long, b long")
 
 
-def _large(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("region").count().where(F.col("count") > REGION_ROWS)
+def _closed_documents(cells: DataFrame) -> DataFrame:
+    """Documents known to be connected to the main pivot of their region.
+
+    The main pivot has the most links, or was connected before.  Documents linked to it,
+    and those linked to a pivot that is linked to it, are connected with each other.
+    """
+    tally = cells.groupBy("region", "pivot").agg(
+        F.max(F.col("closed") & (F.col("doc_id") == F.col("pivot"))).alias("before"), F.count_if("linked").alias("n"))
+    main = tally.groupBy("region").agg(F.max_by("pivot", F.struct("before", "n", "pivot")).alias("main"))
+    to_main = (cells.where("linked").join(main, "region").where("pivot = main")
+               .select("region", F.col("doc_id").alias("pivot")))
+    anchors = to_main.union(tally.where("before").select("region", "pivot")).distinct()
+    return cells.where("linked").join(anchors, ["region", "pivot"]).select("region", "doc_id").distinct()
 
 
-def exact_links(regions: DataFrame, sets: DataFrame, same: int, of: int) -> DataFrame:
+def exact_links(regions: DataFrame, finer: DataFrame, sets: DataFrame, same: int, of: int) -> DataFrame:
     """Links ``(a, b)`` that connect whatever is linked inside each region.
 
-    ``regions`` has ``(region, doc_id)``, ``sets`` the shingles of every document in it.
+    ``regions`` and ``finer`` have ``(region, doc_id)``, ``sets`` the shingles of every
+    document in them.  Each document is in one of ``regions``; ``finer`` holds the
+    overlapping groups by signature that make them up, into which large ones fall apart.
+    Documents found connected are closed: two of them need no comparison any more, so only
+    open ones are copied across the borders of cells, and cells without any are done.
     """
-    links = []
+    rows, links = regions.withColumn("closed", F.lit(False)), None
     for cut in range(CUTS + 1):
-        large = stored(_large(regions), "regions")
-        links.append(_join_small(regions.join(large, "region", "left_anti"), sets, same, of))
+        sizes = rows.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("closed")).alias("n_open"))
+        large = stored(sizes.where(F.col("n") > REGION_ROWS), "regions")
+        found = _join_small(rows.join(large, "region", "left_anti"), sets, same, of)
+        links = found if links is None else links.union(found)
         if large.isEmpty():
             break
-        rows = regions.join(large, "region")
+        rows = rows.join(large, "region")
         if cut == CUTS:
-            links.append(_join_small(_blocks(rows), sets, same, of))
+            links = links.union(_join_small(_blocks(rows), sets, same, of))
             break
         chosen = (rows.groupBy("region", F.pmod(F.xxhash64("doc_id", F.lit(cut)), F.lit(PIVOTS)))
                   .agg(F.min("doc_id").alias("doc_id")).select("region", "doc_id"))
-        pivots = (_with_sets(chosen, sets).groupBy("region")
+        pivots = (chosen.join(sets, "doc_id").groupBy("region")
                   .agg(F.collect_list(F.struct("doc_id", "shingles")).alias("pivots")))
-        cells = stored(map_batches(_with_sets(rows.select("region", "doc_id"), sets).join(pivots, "region"),
-                                   _cells(same, of),
-                                   "region long, doc_id long, pivot long, linked boolean"), "cells")
-        links.append(cells.where("linked and doc_id != pivot")
-                     .select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")))
-        unsolved = cells.where("not linked").select("region", "pivot").distinct()
-        regions = stored(cells.join(unsolved, ["region", "pivot"])
-                         .select(F.xxhash64("region", "pivot", F.lit(cut)).alias("region"), "doc_id"),
-                         "regions")
-    out = links[0]
-    for more in links[1:]:
-        out = out.union(more)
-    return out
+        cells = stored(map_batches(
+            rows.select("region", "doc_id", "closed").join(sets, "doc_id").join(pivots, "region"), _cells(same, of),
+            "region long, doc_id long, closed boolean, pivot long, linked boolean, nearest boolean"), "cells")
+        links = links.union(cells.where("linked and doc_id != pivot")
+                            .select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")))
+        now = _closed_documents(cells).withColumn("now", F.lit(True))
+        cells = (cells.join(now, ["region", "doc_id"], "left")
+                 .withColumn("closed", F.col("closed") | F.col("now").isNotNull()))
+        if cut == 0:
+            cells = finer.join(cells.where("nearest").select("doc_id", "closed"), "doc_id")
+        else:
+            cells = (cells.where("nearest or not closed")
+                     .withColumn("region", F.xxhash64("region", "pivot", F.lit(cut))))
+        cells = stored(cells.select("region", "doc_id", "closed"), "cells")
+        rows = cells.join(cells.where("not closed").select("region").distinct(), "region")
+    return links
 
 
 def _blocks(rows: DataFrame) -> DataFrame:
-    """Deal each region into blocks and give every pair of its blocks a region of its own."""
+    """Deal each region into blocks, and let every block meet every block of open documents."""
     half = REGION_ROWS // 2
-    b = F.ceil(F.col("count") / half).cast("int")
-    mine = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    return (rows.withColumn("blocks", b).withColumn("mine", mine).withColumn("other", other)
-            .select(F.xxhash64("region", F.least("mine", "other"), F.greatest("mine", "other"))
-                    .alias("region"), "doc_id"))
+    blocks, open_blocks = F.ceil(F.col("n") / half).cast("int"), F.ceil(F.col("n_open") / half).cast("int")
+    left, right = F.pmod(F.xxhash64("doc_id"), blocks), F.pmod(F.xxhash64("doc_id", F.lit(1)), open_blocks)
+    met = rows.select("region", "doc_id", left.alias("left"), F.explode(F.sequence(F.lit(0), open_blocks - 1)).alias("right"))
+    meeting = rows.where("not closed").select(
+        "region", "doc_id", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("left"), right.alias("right"))
+    return met.union(meeting).select(F.xxhash64("region", F.col("left").cast("long"), F.col("right").cast("long"))
+                                     .alias("region"), "doc_id")
 
 
 def similar_text_groups(docs: DataFrame, words: int = 5, same: int = 80, of: int = 100) -> DataFrame:
@@ -292,16 +311,17 @@ def similar_text_groups(docs: DataFrame, words: int = 5, same: int = 80, of: int
     keyed = (equal.select(F.explode("keys").alias("key"), F.col("first_id").alias("doc_id"))
              .repartition("key").sortWithinPartitions("key", "doc_id"))
     pairs = stored(map_partitions(keyed, _to_pivots, "region long, doc_id long").distinct(), "pairs")
-    regions = pairs.union(pairs.select("region", F.col("region").alias("doc_id")).distinct())
-    wanted = regions.select("doc_id").distinct()
+    regions = stored(components(pairs.select(F.col("region").alias("a"), F.col("doc_id").alias("b")))
+                     .select(F.col("component").alias("region"), F.col("node").alias("doc_id")), "regions")
 
     def shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.record_batch({"doc_id": batch.column("doc_id"), "shingles": _lists(
             [shingle_set(t.as_py(), words) for t in batch.column("text")])})
 
-    near = stored(map_batches(texts.join(wanted, "doc_id", "left_semi"), shingles,
+    near = stored(map_batches(texts.join(regions, "doc_id", "left_semi"), shingles,
                               "doc_id long, shingles array<long>"), "shingles")
-    groups = components(exact_links(regions, near, same, of))
+    finer = pairs.union(pairs.select("region", F.col("region").alias("doc_id")).distinct())
+    groups = components(exact_links(regions, finer, near, same, of))
     named = equal.select("n", "h1", "h2", "first_id").join(
         groups, F.col("first_id") == F.col("node"), "left")
     found = named.select("n", "h1", "h2", F.coalesce("component", "first_id").alias("component"))
