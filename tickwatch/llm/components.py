@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwatch.llm.common import stored
 
 
+def spanning_links(ids: np.ndarray, near: np.ndarray) -> list[tuple[int, int]]:
+    """Links ``(id, root)`` that connect what a symmetric matrix of a few rows connects."""
+    left, links = near.any(0), []
+    for start in range(len(ids)):
+        if not left[start]:
+            continue
+        left[start], edge = False, np.arange(len(ids)) == start
+        while edge.any():
+            edge = near[edge].any(0) & left
+            left &= ~edge
+            links += [(int(i), int(ids[start])) for i in ids[edge]]
+    return links
+
+
 def _stars(links: DataFrame, keep_larger: bool) -> DataFrame:
     """Relink the neighbours of each node to the smallest id that the node can see.
 

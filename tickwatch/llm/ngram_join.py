@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwatch.llm.common import map_batches, map_partitions, stored, table
-from tickwatch.llm.components import components
+from tickwatch.llm.components import components, spanning_links
 from tickwatch.llm.shingles import scrambled, shingle_set
 
 REGION_ROWS = 1024
@@ -139,19 +139,7 @@ def _joined(ids: np.ndarray, sets: list[np.ndarray], same: int, of: int) -> list
     sizes = np.array([len(s) for s in sets])
     both = _overlaps(sets, sets)
     near = of * both >= same * (sizes[:, None] + sizes[None, :] - both)
-    left = np.ones(len(ids), bool)
-    links = []
-    for start in range(len(ids)):
-        if not left[start]:
-            continue
-        left[start], edge = False, np.zeros(len(ids), bool)
-        edge[start] = True
-        while edge.any():
-            reached = near[edge].any(0) & left
-            left &= ~reached
-            links += [(int(i), int(ids[start])) for i in ids[reached]]
-            edge = reached
-    return links
+    return spanning_links(ids, near)
 
 
 def _join_regions(same: int, of: int):
