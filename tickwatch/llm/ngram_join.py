@@ -24,9 +24,10 @@ from tickwatch.llm.components import components, spanning_links
 from tickwatch.llm.shingles import scrambled, shingle_set
 
 REGION_ROWS = 1024
-PIVOTS = 8
+PIVOTS = 16
 CUTS = 2
 SMALL_PARTS = 12
+MARKS = 1 << 24
 
 
 def _size_classes(limit: int) -> list[int]:
@@ -279,6 +280,25 @@ def _blocks(rows: DataFrame) -> DataFrame:
                                      .alias("region"), "doc_id")
 
 
+def _spot():
+    return F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+
+
+def _marks(regions: DataFrame) -> np.ndarray:
+    """A bit for each hash value of an id in a region, of fixed size whatever their number.
+
+    It spares a shuffle of texts: a text whose bit is not set is in no region.  Texts that
+    share a bit with another by chance drop out in the next join.
+    """
+    place = _spot() + 1  # positions count from 1
+    rows = (regions.groupBy(F.bitmap_bucket_number(place).alias("part"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+    out = np.zeros(MARKS // 8, np.uint8)
+    for part, bits in rows:
+        out[(part - 1) * 4096:part * 4096] = np.frombuffer(bits, np.uint8)
+    return out
+
+
 def similar_text_groups(docs: DataFrame, words: int = 5, same: int = 80, of: int = 100) -> DataFrame:
     """Component of each document under links of Jaccard similarity ``same / of`` or more.
 
@@ -302,11 +322,16 @@ def similar_text_groups(docs: DataFrame, words: int = 5, same: int = 80, of: int
     regions = stored(components(pairs.select(F.col("region").alias("a"), F.col("doc_id").alias("b")))
                      .select(F.col("component").alias("region"), F.col("node").alias("doc_id")), "regions")
 
+    marks = _marks(regions)
+
     def shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
+        spots = batch.column("spot").to_numpy(zero_copy_only=False)
+        kept = np.flatnonzero(marks[spots >> 3] >> (spots & 7).astype(np.uint8) & 1)
+        batch = batch.take(pa.array(kept))
         return pa.record_batch({"doc_id": batch.column("doc_id"), "shingles": _lists(
             [shingle_set(t.as_py(), words) for t in batch.column("text")])})
 
-    near = stored(map_batches(texts.join(regions, "doc_id", "left_semi"), shingles,
+    near = stored(map_batches(texts.where("doc_id is not null").withColumn("spot", _spot()), shingles,
                               "doc_id long, shingles array<long>"), "shingles")
     finer = pairs.union(pairs.select("region", F.col("region").alias("doc_id")).distinct())
     groups = components(exact_links(regions, finer, near, same, of))
