@@ -24,7 +24,7 @@ from tickwatch.llm.components import components, spanning_links
 from tickwatch.llm.shingles import scrambled, shingle_set
 
 REGION_ROWS = 1024
-PIVOTS = 16
+PIVOTS = 8
 CUTS = 2
 SMALL_PARTS = 12
 MARKS = 1 << 24
@@ -82,7 +82,8 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     offsets = np.zeros(len(arrays) + 1, np.int32)
     np.cumsum([len(a) for a in arrays], out=offsets[1:])
     values = np.concatenate(arrays) if arrays else np.empty(0, np.uint64)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
+    signed = values.view(np.int64 if values.dtype.itemsize == 8 else np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(signed))
 
 
 def _sets(words: int, same: int, of: int):
@@ -174,11 +175,11 @@ def _links(links: list[tuple[int, int]]) -> pa.RecordBatch:
                             "b": pa.array([y for _, y in links], pa.int64())})
 
 
-def _cells(same: int, of: int):
+def _cells(same: int, of: int, borders: bool):
     """Compare each row with the pivots of its region, and name the Voronoi cells it is in.
 
     Gives a row for each pivot within reach: whether the document links to it and whether
-    it is the nearest one.
+    it is the nearest one.  Without ``borders`` only linked and nearest pivots count.
     """
     reach = 2 * (1 - same / of) + 1e-9
 
@@ -191,7 +192,9 @@ def _cells(same: int, of: int):
             both = _overlaps([own], [s for _, s in others])[0]
             union = np.array([len(own) + len(s) for _, s in others]) - both
             away = 1 - both / union
-            for j in np.flatnonzero(away <= away.min() + reach):
+            within = away <= away.min() + reach if borders else of * both >= same * union
+            within[away.argmin()] = True
+            for j in np.flatnonzero(within):
                 kept.append(k)
                 pivot.append(others[j][0])
                 linked.append(bool(of * both[j] >= same * union[j]))
@@ -251,7 +254,7 @@ def exact_links(regions: DataFrame, finer: DataFrame, sets: DataFrame, same: int
         pivots = (chosen.join(sets, "doc_id").groupBy("region")
                   .agg(F.collect_list(F.struct("doc_id", "shingles")).alias("pivots")))
         cells = stored(map_batches(
-            rows.select("region", "doc_id", "closed").join(sets, "doc_id").join(pivots, "region"), _cells(same, of),
+            rows.select("region", "doc_id", "closed").join(sets, "doc_id").join(pivots, "region"), _cells(same, of, cut > 0),
             "region long, doc_id long, closed boolean, pivot long, linked boolean, nearest boolean"), "cells")
         links = links.union(cells.where("linked and doc_id != pivot")
                             .select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")))
@@ -280,6 +283,15 @@ def _blocks(rows: DataFrame) -> DataFrame:
                                      .alias("region"), "doc_id")
 
 
+def _short(shingles: np.ndarray) -> np.ndarray:
+    """Upper halves of the hashes, which travel to every comparison of a document.
+
+    Two of a pair's shingles agree by chance once in thousands of pairs, which matters only
+    where one shingle decides: odds under one in a million.
+    """
+    return np.unique((shingles >> np.uint64(32)).astype(np.uint32))
+
+
 def _spot():
     return F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
 
@@ -329,10 +341,10 @@ def similar_text_groups(docs: DataFrame, words: int = 5, same: int = 80, of: int
         kept = np.flatnonzero(marks[spots >> 3] >> (spots & 7).astype(np.uint8) & 1)
         batch = batch.take(pa.array(kept))
         return pa.record_batch({"doc_id": batch.column("doc_id"), "shingles": _lists(
-            [shingle_set(t.as_py(), words) for t in batch.column("text")])})
+            [_short(shingle_set(t.as_py(), words)) for t in batch.column("text")])})
 
     near = stored(map_batches(texts.where("doc_id is not null").withColumn("spot", _spot()), shingles,
-                              "doc_id long, shingles array<long>"), "shingles")
+                              "doc_id long, shingles array<int>"), "shingles")
     finer = pairs.union(pairs.select("region", F.col("region").alias("doc_id")).distinct())
     groups = components(exact_links(regions, finer, near, same, of))
     named = equal.select("n", "h1", "h2", "first_id").join(
