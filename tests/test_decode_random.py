@@ -18,12 +18,12 @@ FIELDS = ["ticker", "quote_time", "bid_price_4d", "ask_price_4d"]
 
 def random_value(rng, field):
     if field == "ticker":
-        return rng.choice(["AAA.NB", "BB", "C.NB.NB", "", "d.nb", "Ünï.NB", None, "X^Y.NB", ".NB"])
+        return rng.choice(["AAA.NB", "BB", "C.NB.NB", "", "d.nb", "Ünï.NB", None, "X^Y.NB", ".NB", 5, True, {"a": 1}])
     if field == "quote_time":
         return rng.choice([1741000000000, "1741000000001", 1.5, "2.0", 17.0, "x", None, True,
                            float("nan"), 10 ** 20])
     return rng.choice([100, "2500", 99.5, "1e3", float("nan"), float("inf"), "NaN", None, "",
-                       -5, [1]])
+                       -5, [1], "12d", "0x1p3"])
 
 
 def random_payload(rng):
@@ -101,7 +101,7 @@ def random_forex_value(rng, field):
     if field == "time":
         return rng.choice(["2025-03-03T14:30:01.123Z", "2025-03-03T14:30:01Z", "2025-03-03T14:30:01.5Z",
                            "2025-02-30T00:00:00Z", "2025-03-03 14:30:01Z", "2025-03-03T14:30:01.1234Z",
-                           "2025-03-03T24:00:00Z", 1741000000, None, ""])
+                           "2025-03-03T24:00:00Z", "2025-03-03T14:30:01Z\n", 1741000000, None, ""])
     if field == "code":
         return rng.choice(["EUR/USD", "", None, "usd/jpy", 5])
     return rng.choice([1.08123, "1.5", "abc", float("nan"), None, 0, "-2"])
@@ -152,12 +152,12 @@ def test_random_forex_payloads_decode_as_specified(spark, seed):
     for i, p in enumerate(payloads):
         want = expected_forex(p)
         row = got[i]
-        if want[0] == "bad_value" and isinstance(json.loads(p).get("code"), int):
-            # Known deviation: a numeric code is decoded as its text, although the rules
-            # ask for a JSON string (no such message occurs in the feeds).
-            obj = json.loads(p)
-            obj["code"] = str(obj["code"])
-            want = expected_forex(json.dumps(obj))
         assert row["reason"] == want[0], (p, row["reason"], want)
         if want[0] is None:
             assert (row["time"], row["code"], row["bid_price"], row["ask_price"]) == want[1:], p
+
+
+def test_single_quotes_are_not_json(spark):
+    payload = "{'ticker': 'A', 'quote_time': 1, 'bid_price_4d': 1, 'ask_price_4d': 1}"
+    feed = spark.createDataFrame([(1, 0, None, payload, dt.datetime(2025, 3, 3))], FEED_DDL)
+    assert decode.decode_stock(feed).first()["reason"] == "bad_json"

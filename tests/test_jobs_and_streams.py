@@ -63,3 +63,16 @@ def test_stream_prices_equal_batch_scoped_returns_and_restart_repeats_nothing(sp
     assert first == rows(batch, "seq", "lagged_price")
     whole = {r[0]: r[1] for r in rows(common.stock_returns(spark, folder), "seq", "lagged_price")}
     assert all(whole.get(seq) is not None for seq, _ in first)
+
+
+def test_rerun_leaves_only_its_own_anomalies(spark, data_root, tmp_path):
+    folder, out = f"{data_root}/sf0.001", str(tmp_path)
+    assert backfill.stock_anomaly_backfill(spark, folder, out, k=3.0).count() > 0
+    assert backfill.stock_anomaly_backfill(spark, folder, out, k=1e9).count() == 0
+    assert backfill.stock_anomaly_backfill(spark, folder, f"{out}/first", k=1e9).count() == 0
+
+
+def test_the_version_published_last_is_current(spark, tmp_path):
+    for n in range(6):
+        storage.publish_version(spark, str(tmp_path), spark.range(n, n + 1), "same")
+        assert storage.read_current(spark, str(tmp_path)).first()[0] == n

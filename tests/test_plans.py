@@ -5,6 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from oracle import data_dir
+from tickwatch.sources import storage
 from tickwatch.jobs import backfill
 from tickwatch.plans import dashboard, detection, feeds, returns
 
@@ -43,7 +44,7 @@ def test_returns_use_no_python(spark):
 def test_stored_prices_prune_by_quote_date(spark):
     out = tempfile.mkdtemp(prefix="prune-")
     backfill.stock_prices_backfill(spark, data_dir("sf0.001"), out)
-    one_day = spark.read.parquet(f"{out}/stock_prices").filter(
+    one_day = storage.read_current(spark, f"{out}/stock_prices").filter(
         F.col("quote_date") == F.lit("2025-03-10").cast("date"))
     text = plan(one_day)
     assert "PartitionFilters: [isnotnull(quote_date" in text

@@ -26,7 +26,10 @@ FOREX_CHANNEL_PREFIX = "fxq:pair:"
 PRICE_4D_SCALE = 10000.0
 
 # Quote time of a currency message: seconds precision, optional 1-3 digit fraction, UTC.
-FOREX_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,3})?Z$"
+FOREX_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,3})?Z\z"
+
+# A decimal number as text, with nothing around it.
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def parse_payload(payload: Column, schema) -> Column:
@@ -35,9 +38,20 @@ def parse_payload(payload: Column, schema) -> Column:
         "mode": "PERMISSIVE",
         "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN,
         "allowNonNumericNumbers": "true",
+        "allowSingleQuotes": "false",
     })
 
 
+def string_value(value: Column) -> Column:
+    """The text of a variant that holds a JSON string, else NULL."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def present_value(value: Column) -> Column:
+    """Whether a variant field is there and is not a JSON null."""
+    return value.isNotNull() & ~F.is_variant_null(value)
+
+
 def parsed_once(parsed: Column) -> Column:
     """The parsed struct, produced so that each payload is parsed exactly once.
 
@@ -55,13 +69,13 @@ def is_json_object(parsed: Column) -> Column:
 
 def finite_number(text: Column) -> Column:
     """The text as a double when it holds a finite number, else NULL."""
-    value = text.try_cast("double")
+    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
 def integral_number(text: Column) -> Column:
     """The text as a bigint when it holds an integral number (``17``, ``"17"``, ``1.7e1``)."""
-    exact = text.try_cast("bigint")
+    exact = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("bigint"))
     approx = finite_number(text)
     from_double = F.when((approx == F.floor(approx)) & (F.abs(approx) < 9.0e18),
                          approx.cast("bigint"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwatch.operators.joins import broadcast_if_small
 
 LATE_AFTER_MS = 60_000
 
@@ -57,5 +56,5 @@ def unlisted_symbols(quotes: DataFrame, companies: DataFrame) -> DataFrame:
     per_code = (quotes.groupBy("code")
                 .agg(F.count("*").alias("quotes"), F.min("time").alias("first_time"),
                      F.max("time").alias("last_time")))
-    listed = broadcast_if_small(companies.select(F.col("symbol").alias("code")).distinct())
+    listed = (companies.select(F.col("symbol").alias("code")).distinct())
     return per_code.join(listed, "code", "left_anti")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tickwatch.functions import prices as P
 from tickwatch.functions import timecols as TC
-from tickwatch.operators.joins import broadcast_if_small
 
 # Fewest returns a baseline may be fitted on (exactly this many qualifies).
 MIN_SAMPLES = 30
@@ -83,14 +82,14 @@ def attach_snapshot_asof(rows: DataFrame, snapshots: DataFrame, at: Column,
     keyed = rows.withColumn("_at", at).withColumn(
         "_day", F.floor(F.col("_at") / day_ms).cast("bigint"))
 
-    newest = broadcast_if_small(valid.filter(F.col("valid_to").isNull()).select(
+    newest = (valid.filter(F.col("valid_to").isNull()).select(
         F.col("code").alias("_n_code"), F.col("valid_from").alias("_n_from"),
         F.col("mean").alias("_n_mean"), F.col("stdev").alias("_n_stdev"),
         F.col("baseline_time").alias("_n_time")))
     closed = valid.filter(F.col("valid_to").isNotNull())
     first_day = F.floor(F.col("valid_from") / day_ms).cast("bigint")
     last_day = F.floor((F.col("valid_to") - 1) / day_ms).cast("bigint")
-    closed = broadcast_if_small(closed.select(
+    closed = (closed.select(
         F.col("code").alias("_c_code"), F.explode(F.sequence(first_day, last_day)).alias("_c_day"),
         F.col("valid_from").alias("_c_from"), F.col("valid_to").alias("_c_to"),
         F.col("mean").alias("_c_mean"), F.col("stdev").alias("_c_stdev"),
@@ -174,7 +173,7 @@ def drift(snapshots_latest: DataFrame, fitted: DataFrame, fit_time: int) -> Data
     fit = fitted.select("code", "n", F.col("mean").alias("fitted_mean"),
                         F.col("stdev").alias("fitted_stdev"))
     sd = F.when(F.col("snapshot_stdev") != 0, F.col("snapshot_stdev"))
-    return (fit.join(broadcast_if_small(snap), "code", "inner")
+    return (fit.join((snap), "code", "inner")
             .select("code", "snapshot_time", "snapshot_mean", "snapshot_stdev", "n",
                     "fitted_mean", "fitted_stdev",
                     F.try_divide(F.col("fitted_mean") - F.col("snapshot_mean"), sd)

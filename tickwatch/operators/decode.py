@@ -23,17 +23,16 @@ def decode_stock(feed: DataFrame) -> DataFrame:
     Valid: payload is a JSON object; ticker, quote_time, bid_price_4d, ask_price_4d are
     present and non-null; ticker non-empty; quote_time integral; prices finite numbers.
     code is the ticker with one trailing '.NB' removed; prices are scaled from 1/10,000.
-    A ticker sent as a JSON number is read as its text (fields are parsed as text).
     """
     j = D.parse_payload(F.col("payload"), schemas.STOCK_PAYLOAD)
     parsed = feed.select("msg_id", "arrival_ts", "payload", D.parsed_once(j).alias("j"))
-    ticker, qt = F.col("j.ticker"), F.col("j.quote_time")
+    ticker, qt = D.string_value(F.col("j.ticker")), F.col("j.quote_time")
     bid4, ask4 = F.col("j.bid_price_4d"), F.col("j.ask_price_4d")
     time = D.integral_number(qt)
     bid = D.finite_number(bid4)
     ask = D.finite_number(ask4)
-    present = ticker.isNotNull() & qt.isNotNull() & bid4.isNotNull() & ask4.isNotNull()
-    values_ok = (F.length(ticker) > 0) & time.isNotNull() & bid.isNotNull() & ask.isNotNull()
+    present = D.present_value(F.col("j.ticker")) & qt.isNotNull() & bid4.isNotNull() & ask4.isNotNull()
+    values_ok = F.coalesce(F.length(ticker) > 0, F.lit(False)) & time.isNotNull() & bid.isNotNull() & ask.isNotNull()
     return parsed.select(
         "msg_id", "arrival_ts", "payload",
         F.col("msg_id").alias("seq"),
@@ -50,18 +49,17 @@ def decode_forex(feed: DataFrame) -> DataFrame:
 
     Valid: payload is a JSON object; time, code, bid_price, ask_price present and non-null;
     code non-empty; prices finite numbers; time ``YYYY-MM-DDTHH:MM:SS[.f{1,3}]Z`` naming a
-    real UTC instant, converted to epoch milliseconds.  A code sent as a JSON number is
-    read as its text.
+    real UTC instant, converted to epoch milliseconds.
     """
     j = D.parse_payload(F.col("payload"), schemas.FOREX_PAYLOAD)
     parsed = feed.select("msg_id", "arrival_ts", "payload", D.parsed_once(j).alias("j"))
-    t, code = F.col("j.time"), F.col("j.code")
+    t, code = F.col("j.time"), D.string_value(F.col("j.code"))
     bid_t, ask_t = F.col("j.bid_price"), F.col("j.ask_price")
     instant = F.when(t.rlike(D.FOREX_TIME_PATTERN), t.try_cast("timestamp"))
     bid = D.finite_number(bid_t)
     ask = D.finite_number(ask_t)
-    present = t.isNotNull() & code.isNotNull() & bid_t.isNotNull() & ask_t.isNotNull()
-    values_ok = (F.length(code) > 0) & instant.isNotNull() & bid.isNotNull() & ask.isNotNull()
+    present = t.isNotNull() & D.present_value(F.col("j.code")) & bid_t.isNotNull() & ask_t.isNotNull()
+    values_ok = F.coalesce(F.length(code) > 0, F.lit(False)) & instant.isNotNull() & bid.isNotNull() & ask.isNotNull()
     return parsed.select(
         "msg_id", "arrival_ts", "payload",
         F.col("msg_id").alias("seq"),

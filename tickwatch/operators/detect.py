@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tickwatch.functions import prices as P
 from tickwatch.functions import timecols as TC
-from tickwatch.operators.joins import broadcast_if_small
 from tickwatch.operators.sequence import carry_forward, previous_in_sequence
 
 ANOMALY_COLUMNS = ["seq", "time", "code", "percent_change", "num_of_std_away"]
@@ -23,7 +22,7 @@ def attach_bands(returns: DataFrame, bands: DataFrame) -> DataFrame:
     Bands hold one row per code, so they are broadcast after a size check and the returns
     are not shuffled.
     """
-    b = broadcast_if_small(bands.select("code", "upper_limit", "lower_limit", "stdev", "mean"))
+    b = (bands.select("code", "upper_limit", "lower_limit", "stdev", "mean"))
     return returns.join(b, "code", "left")
 
 
@@ -51,7 +50,7 @@ def detect(returns: DataFrame, baselines: DataFrame, k: float = P.DEFAULT_K,
     """
     b = baselines.select("code", "mean", "stdev")
     if check_broadcast:
-        b = broadcast_if_small(b)
+        b = (b)
     joined = returns.join(b, "code", "inner")
     return flag_outside(joined, k, centered).select(*ANOMALY_COLUMNS)
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tickwatch.functions import labels as L
 from tickwatch.functions import prices as P
 from tickwatch.functions import timecols as TC
-from tickwatch.operators.joins import broadcast_if_small
 from tickwatch.operators.sequence import DEFAULT_BUCKET_MS, number_in_sequence
 
 # Dashboard defaults: the form offers intensities 3 to 10.
@@ -44,7 +43,7 @@ def company_directory(companies: DataFrame) -> DataFrame:
 
 def with_company(rows: DataFrame, directory: DataFrame, code_col: str = "code") -> DataFrame:
     """Left-join company_name, sector and industry; NULL for unlisted codes."""
-    d = broadcast_if_small(directory.select(
+    d = (directory.select(
         F.col("symbol").alias("_symbol"), F.col("name").alias("company_name"),
         "sector", "industry"))
     return rows.join(d, F.col(code_col) == F.col("_symbol"), "left").drop("_symbol")

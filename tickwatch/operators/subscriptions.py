@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwatch.functions import decoding as D
-from tickwatch.operators.joins import broadcast_if_small
 
 # The stock watch list skips the first company of the list and keeps at most this many.
 WATCHLIST_OFFSET = 1
@@ -44,7 +43,7 @@ def forex_pairs(channels: DataFrame) -> DataFrame:
 
 def keep_subscribed(quotes: DataFrame, codes: DataFrame) -> DataFrame:
     """Semi-join on code: a code listed twice cannot repeat a quote."""
-    return quotes.join(broadcast_if_small(codes.select("code").distinct()), "code", "left_semi")
+    return quotes.join((codes.select("code").distinct()), "code", "left_semi")
 
 
 def keyed_messages(quotes: DataFrame) -> DataFrame:

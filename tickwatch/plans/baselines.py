@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tickwatch.functions import timecols as TC
 from tickwatch.operators import baselines as B
 from tickwatch.operators import tails as TL
-from tickwatch.operators.joins import broadcast_if_small
 from tickwatch.plans import common as C
 from tickwatch.sources import tables
 
@@ -22,7 +21,7 @@ def symbol_baselines(spark: SparkSession, data_dir: str,
 def baselines_for_listed_codes(spark: SparkSession, data_dir: str,
                                fit_time: int = C.DEFAULT_FIT_TIME) -> DataFrame:
     """symbol_baselines restricted to symbols of the company list (semi-join)."""
-    listed = broadcast_if_small(
+    listed = (
         tables.companies(spark, data_dir).select(F.col("symbol").alias("code")).distinct())
     return symbol_baselines(spark, data_dir, fit_time).join(listed, "code", "left_semi")
 

@@ -41,7 +41,8 @@ def build_session(master: str | None = None, app_name: str = "tickwatch",
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Apply the runtime-settable parts of RECOMMENDED_CONF to an existing session."""
     for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
+        if spark.conf.isModifiable(key):
+            spark.conf.set(key, value)
 
 
 def shared_dir(spark: SparkSession) -> str:

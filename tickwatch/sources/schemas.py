@@ -42,8 +42,9 @@ CHANNELS = T.StructType([
 # arrive as its text, and the numeric checks happen on the text afterwards.
 CORRUPT_COLUMN = "_corrupt_record"
 
+# Names are variants, so that a number or an object sent for one is told from a string.
 STOCK_PAYLOAD = T.StructType([
-    T.StructField("ticker", T.StringType()),
+    T.StructField("ticker", T.VariantType()),
     T.StructField("quote_time", T.StringType()),
     T.StructField("bid_price_4d", T.StringType()),
     T.StructField("ask_price_4d", T.StringType()),
@@ -52,7 +53,7 @@ STOCK_PAYLOAD = T.StructType([
 
 FOREX_PAYLOAD = T.StructType([
     T.StructField("time", T.StringType()),
-    T.StructField("code", T.StringType()),
+    T.StructField("code", T.VariantType()),
     T.StructField("bid_price", T.StringType()),
     T.StructField("ask_price", T.StringType()),
     T.StructField(CORRUPT_COLUMN, T.StringType()),

@@ -9,6 +9,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickwatch.functions.timecols import utc_date
 
@@ -60,33 +61,41 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def publish_version(spark: SparkSession, root: str, df: DataFrame, label: str) -> str:
+def publish_version(spark: SparkSession, root: str, df: DataFrame, label: str,
+                    partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as a new version of the table at ``root`` and switch readers to it.
 
     The rows go to a fresh version folder.  Only after that write has committed is a
-    one-line pointer naming it written aside and renamed into ``<root>/pointers`` (a
-    rename to a new name is atomic), so a reader resolving the newest pointer sees either
-    the old or the new version, never a mix.  Nothing is deleted; ``label`` must sort in
-    publication order (e.g. a zero-padded fit time).  Returns the version folder.
+    one-line pointer naming it written aside and renamed into ``<root>/pointers``, so a
+    reader resolving the newest pointer sees either the old or the new version, never a
+    mix.  Pointers are numbered in the order of publication; ``label`` only names the
+    version's folder.  Nothing is deleted.  Returns the version folder.
     """
     version = f"{root}/versions/{label}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(version)
-    fs, _, jvm = filesystem(spark, root)
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(version)
+    fs, pointers, jvm = filesystem(spark, f"{root}/pointers")
     path = jvm.org.apache.hadoop.fs.Path
+    fs.mkdirs(pointers)
     staged = path(f"{root}/_staging/{uuid.uuid4().hex}")
     out = fs.create(staged, False)
     out.write(bytearray((version + "\n").encode("utf-8")))
     out.close()
-    fs.mkdirs(path(f"{root}/pointers"))
-    if not fs.rename(staged, path(f"{root}/pointers/{label}-{uuid.uuid4().hex}")):
+    number = 1 + max((int(s.getPath().getName().split("-")[0]) for s in fs.listStatus(pointers)), default=0)
+    if not fs.rename(staged, path(f"{root}/pointers/{number:012d}-{uuid.uuid4().hex}")):
         raise RuntimeError(f"could not publish {version}")
     return version
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """Read the newest published version of the table at ``root``."""
-    newest = spark.read.text(f"{root}/pointers").agg(F.max("value")).first()[0]
-    return spark.read.parquet(newest.strip())
+def read_current(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
+    """Read the newest published version of the table at ``root``.
+
+    With ``schema`` a partitioned version without rows can be read too.
+    """
+    fs, pointers, _ = filesystem(spark, f"{root}/pointers")
+    newest = max(s.getPath().toString() for s in fs.listStatus(pointers))
+    version = spark.read.text(newest).first()[0].strip()
+    return (spark.read.schema(schema) if schema else spark.read).parquet(version)
 
 
 def publish_keyed(messages: DataFrame, target: str, partitions: int | None = None,
