@@ -3,7 +3,9 @@
 Jaccard distance is a metric, so documents can be joined around pivots.  Unrelated texts
 all lie at distance one from each other, where no pivot tells them apart; regions are
 therefore first opened by signatures that every linked pair must share (see
-``_signatures``): whatever they connect is one region.  A region too large for one task is
+``_signatures``).  Counts of shingles per bucket then bound from below how many elements two
+documents of a signature group differ in, which parts those that only share a passage (see
+``_plausible``): whatever stays connected is one region.  A region too large for one task is
 cut into Voronoi cells around several pivots; a document within twice the link distance of
 a cell's border is copied into that cell, which by the triangle inequality keeps every
 linked pair together in some cell.  Cells are cut again while they are large, and at last
@@ -28,6 +30,7 @@ PIVOTS = 8
 CUTS = 2
 SMALL_PARTS = 12
 MARKS = 1 << 24
+LEVEL_BITS = np.uint64(63)
 
 
 def _size_classes(limit: int) -> list[int]:
@@ -50,7 +53,8 @@ def _signatures(shingles: np.ndarray, same: int, of: int) -> np.ndarray:
     If the equal part is an empty one, each other part differs by one element; with few
     parts that case is met by hashing the other parts with one element left out.  (With
     over SMALL_PARTS parts it needs every part but an empty one to hold exactly one of the
-    differences: odds under one in a million for a pair right at the threshold.)
+    differences: odds under one in a million for a pair right at the threshold.)  The lowest
+    bits of a hash name the size class it was made for.
     """
     n = len(shingles)
     own = int(np.searchsorted(CLASSES, n, side="right")) - 1
@@ -66,6 +70,7 @@ def _signatures(shingles: np.ndarray, same: int, of: int) -> np.ndarray:
         filled, starts = np.unique(parts[order], return_index=True)
         sums = np.add.reduceat(content[order], starts)
         tag = np.uint64(level << 40)
+        start = len(found)
         found.append(scrambled(sums + scrambled(filled.astype(np.uint64) + tag)))
         if differ < SMALL_PARTS and len(filled) <= differ:
             ends = np.append(starts[1:], n)
@@ -75,6 +80,7 @@ def _signatures(shingles: np.ndarray, same: int, of: int) -> np.ndarray:
                         less = sums[k] - content[order][starts[k]:ends[k]]
                         place = np.uint64((empty + 1) << 20 | int(part)) + tag
                         found.append(scrambled(np.append(less, sums[k]) + scrambled(place[None])))
+        found[start:] = [keys & ~LEVEL_BITS | np.uint64(level) for keys in found[start:]]
     return np.unique(np.concatenate(found)) if found else np.empty(0, np.uint64)
 
 
@@ -86,24 +92,47 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(signed))
 
 
-def _sets(words: int, same: int, of: int):
+def _bucket_counts(shingles: np.ndarray) -> np.ndarray:
+    """Elements of a set per bucket, with four to eight of them in a bucket on average."""
+    buckets = 1 << max(0, len(shingles).bit_length() - 3)
+    counts = np.bincount((shingles & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets)
+    return np.minimum(counts, 255).astype(np.uint8)
+
+
+def _sets(words: int):
+    """Size, content hashes and bucket counts of the shingles of each text."""
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sizes, first, second, keys = [], [], [], []
+        sizes, first, second, counts = [], [], [], []
         for text in batch.column("text"):
             s = shingle_set(text.as_py(), words)
             sizes.append(len(s))
             first.append(scrambled(s).sum(dtype=np.uint64))
             second.append(scrambled(s ^ np.uint64(0xD1342543DE82EF95)).sum(dtype=np.uint64))
-            keys.append(_signatures(s, same, of) if len(s) else s)
+            counts.append(_bucket_counts(s).tobytes())
         return pa.record_batch({
             "doc_id": batch.column("doc_id"), "n": pa.array(sizes, pa.int64()),
             "h1": pa.array(np.array(first, np.uint64).view(np.int64)),
-            "h2": pa.array(np.array(second, np.uint64).view(np.int64)), "keys": _lists(keys)})
+            "h2": pa.array(np.array(second, np.uint64).view(np.int64)),
+            "counts": pa.array(counts, pa.binary())})
+    return run
+
+
+def _keys(words: int, same: int, of: int):
+    """A row for each signature of each text."""
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = [shingle_set(text.as_py(), words) for text in batch.column("text")]
+        keys = [_signatures(s, same, of) if len(s) else s for s in sets]
+        docs = np.repeat(batch.column("doc_id").to_numpy(), [len(k) for k in keys])
+        flat = np.concatenate(keys) if keys else np.empty(0, np.uint64)
+        return pa.record_batch({"key": pa.array(flat.view(np.int64)), "doc_id": pa.array(docs, pa.int64())})
     return run
 
 
 def _to_pivots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by (key, doc_id) to pairs of a document and the first one of its key."""
+    """Rows sorted by (key, doc_id) to pairs of a document and the first one of its key.
+
+    The size class for which the key was made goes with them.
+    """
     key, pivot = None, None
     for batch in batches:
         if not batch.num_rows:
@@ -114,8 +143,77 @@ def _to_pivots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             docs, keys, new = np.append(pivot, docs), np.append(key, keys), np.append(True, new)
         first = docs[np.flatnonzero(new)][np.cumsum(new) - 1]
         key, pivot = keys[-1], first[-1]
-        pairs = np.unique(np.stack([first, docs], 1)[first != docs], axis=0)
-        yield pa.record_batch({"region": pa.array(pairs[:, 0]), "doc_id": pa.array(pairs[:, 1])})
+        level = keys & np.int64(LEVEL_BITS)
+        pairs = np.unique(np.stack([first, level, docs], 1)[first != docs], axis=0)
+        yield pa.record_batch({"region": pa.array(pairs[:, 0]), "level": pa.array(pairs[:, 1]),
+                               "doc_id": pa.array(pairs[:, 2])})
+
+
+def _plausible(sizes: np.ndarray, counts: list[np.ndarray], same: int, of: int) -> np.ndarray:
+    """Which pairs of sets, in ascending order of size, their bucket counts allow to link.
+
+    Two sets differ in at least as many elements as their bucket counts do in sum, so no
+    linked pair is ruled out.  Wider counts are folded to the width of the smaller set's.
+    """
+    near = np.zeros((len(sizes), len(sizes)), bool)
+    widths = np.array([len(c) for c in counts])
+    for width in np.unique(widths):
+        low, own, high = np.searchsorted(widths, [width, width + 1, 2 * width + 1])
+        table = np.stack([np.minimum(c.reshape(-1, width).sum(0, dtype=np.int32), 255)
+                          for c in counts[low:high]])
+        for i in range(low, own):
+            end = min(high, np.searchsorted(sizes, sizes[i] * of // same, side="right"))
+            apart = np.abs(table[i + 1 - low:end - low] - table[i - low]).sum(1)
+            near[i, i + 1:end] = (of + same) * apart <= (of - same) * (sizes[i] + sizes[i + 1:end])
+    return near | near.T
+
+
+def _split_groups(same: int, of: int):
+    """Rows sorted by (region, level, n), a block of rows each at most, to groups that may link."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, rows, found = None, [], []
+
+        def close():
+            if len(rows) > 1:
+                ids, sizes, counts = zip(*rows)
+                near = _plausible(np.array(sizes), [np.frombuffer(c, np.uint8) for c in counts], same, of)
+                links = spanning_links(np.array(ids), near)
+                found.extend(links + [(root, root) for root in {root for _, root in links}])
+
+        for batch in batches:
+            for region, level, *row in zip(*(batch.column(c).to_pylist() for c in
+                                             ("region", "level", "doc_id", "n", "counts"))):
+                if (region, level) != group:
+                    close()
+                    group, rows = (region, level), []
+                rows.append(row)
+            if found:
+                yield _members(found)
+                found.clear()
+        close()
+        yield _members(found)
+    return run
+
+
+def _members(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.record_batch({"region": pa.array([root for _, root in found], pa.int64()),
+                            "doc_id": pa.array([doc for doc, _ in found], pa.int64())})
+
+
+def _candidate_groups(pairs: DataFrame, distinct_sets: DataFrame, same: int, of: int) -> DataFrame:
+    """Overlapping groups ``(region, doc_id)`` that hold every linked pair together.
+
+    Signature groups of up to a block of rows are split by their bucket counts; larger ones
+    stay whole, to be cut around pivots.
+    """
+    group = ["region", "level"]
+    members = pairs.union(pairs.select("region", "level", F.col("region").alias("doc_id")).distinct())
+    large = stored(pairs.groupBy(group).count().where(F.col("count") >= REGION_ROWS).select(group), "large")
+    counted = (members.join(large, group, "left_anti")
+               .join(distinct_sets.select(F.col("first_id").alias("doc_id"), "n", "counts"), "doc_id")
+               .repartition(*group).sortWithinPartitions(*group, "n"))
+    split = map_partitions(counted, _split_groups(same, of), "region long, doc_id long")
+    return split.union(members.join(large, group, "left_semi").select("region", "doc_id")).distinct()
 
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -323,15 +421,18 @@ def similar_text_groups(docs: DataFrame, words: int = 5, same: int = 80, of: int
     if 3 * same < 2 * of:
         raise ValueError("the similarity must be two thirds at least")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = stored(map_batches(texts, _sets(words, same, of),
-                              "doc_id long, n long, h1 long, h2 long, keys array<long>"), "sets")
+    sets = stored(map_batches(texts, _sets(words), "doc_id long, n long, h1 long, h2 long, counts binary"), "sets")
     whole = sets.where("n > 0 and doc_id is not null")
-    equal = stored(whole.groupBy("n", "h1", "h2").agg(F.min_by("keys", "doc_id").alias("keys"),
+    equal = stored(whole.groupBy("n", "h1", "h2").agg(F.min_by("counts", "doc_id").alias("counts"),
                                                       F.min("doc_id").alias("first_id")), "equal")
-    keyed = (equal.select(F.explode("keys").alias("key"), F.col("first_id").alias("doc_id"))
+    copies = stored(whole.join(equal, F.col("doc_id") == F.col("first_id"), "left_anti")
+                    .select("doc_id").distinct(), "copies")
+    texts = texts.where("doc_id is not null").join(copies, "doc_id", "left_anti")
+    keyed = (map_batches(texts, _keys(words, same, of), "key long, doc_id long")
              .repartition("key").sortWithinPartitions("key", "doc_id"))
-    pairs = stored(map_partitions(keyed, _to_pivots, "region long, doc_id long").distinct(), "pairs")
-    regions = stored(components(pairs.select(F.col("region").alias("a"), F.col("doc_id").alias("b")))
+    pairs = stored(map_partitions(keyed, _to_pivots, "region long, level long, doc_id long").distinct(), "pairs")
+    finer = stored(_candidate_groups(pairs, equal, same, of), "groups")
+    regions = stored(components(finer.select(F.col("region").alias("a"), F.col("doc_id").alias("b")))
                      .select(F.col("component").alias("region"), F.col("node").alias("doc_id")), "regions")
 
     marks = _marks(regions)
@@ -343,9 +444,8 @@ def similar_text_groups(docs: DataFrame, words: int = 5, same: int = 80, of: int
         return pa.record_batch({"doc_id": batch.column("doc_id"), "shingles": _lists(
             [_short(shingle_set(t.as_py(), words)) for t in batch.column("text")])})
 
-    near = stored(map_batches(texts.where("doc_id is not null").withColumn("spot", _spot()), shingles,
+    near = stored(map_batches(texts.withColumn("spot", _spot()), shingles,
                               "doc_id long, shingles array<int>"), "shingles")
-    finer = pairs.union(pairs.select("region", F.col("region").alias("doc_id")).distinct())
     groups = components(exact_links(regions, finer, near, same, of))
     named = equal.select("n", "h1", "h2", "first_id").join(
         groups, F.col("first_id") == F.col("node"), "left")
