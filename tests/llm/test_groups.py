@@ -55,6 +55,27 @@ def test_text_groups_equal_brute_force(docs, monkeypatch, rows_per_region):
     assert len(set(want.values())) < len(want)
 
 
+def test_bucket_counts_keep_linked_sets_and_part_unrelated_ones():
+    draw = np.random.default_rng(8)
+    numbers = lambda n: draw.integers(0, 1 << 63, n, dtype=np.uint64)
+    sets = []
+    for size in (1, 2, 7, 8, 60, 250, 258, 3000):
+        base, other = numbers(size), numbers(size)
+        sets += [base, other, np.append(base, numbers(size // 6)), base[size // 8:], np.append(base[:size * 11 // 12], numbers(size // 12))]
+    sets = sorted((np.unique(s) for s in sets), key=len)
+    sizes = np.array([len(s) for s in sets])
+    near = ngram_join._plausible(sizes, [ngram_join._bucket_counts(s) for s in sets], 85, 100)
+    linked = 0
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        both = len(np.intersect1d(sets[a], sets[b]))
+        if 100 * both >= 85 * (sizes[a] + sizes[b] - both):
+            linked += 1
+            assert near[a, b] and near[b, a]
+        elif sizes[a] >= 200 and not both:
+            assert not near[a, b]
+    assert linked > 10
+
+
 def test_linked_sets_share_a_signature():
     draw = np.random.default_rng(5)
     for _ in range(3000):
