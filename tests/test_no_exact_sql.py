@@ -64,28 +64,24 @@ def test_keyed_publish_round_trips_subscribed_quotes(spark):
                        "ask_price": q["ask_price"], "seq": q["seq"]}
 
 
-ANOMALY_DDL = "seq bigint, time bigint, code string, percent_change double, num_of_std_away double, batch_id bigint"
+ANOMALY_DDL = "seq bigint, time bigint, code string, percent_change double, num_of_std_away double"
 
 
-def test_stream_bursts_emit_closed_bursts_like_batch(spark):
+def test_closed_bursts_are_those_of_the_batch_and_late_anomalies_correct_them(spark):
     # Made-up anomalies for the test: two symbols, bursts and singletons.
-    rows = [(1, 0, "A", 1.0, 4.0, 0), (2, 600_000, "A", 2.0, 4.0, 0), (3, 30_000, "A", -1.0, 4.0, 0),
-            (4, 3_000_000, "B", -2.0, 5.0, 0), (5, 3_600_000, "B", -1.0, 5.0, 0),
-            (6, 90_000_000, "A", 1.0, 4.0, 0)]
-    src = tempfile.mkdtemp(prefix="anoms-")
-    spark.createDataFrame(rows, ANOMALY_DDL).write.mode("overwrite").parquet(src)
-    out = tempfile.mkdtemp(prefix="bursts-")
-    rollups.burst_stream(spark, src, f"{out}/b", f"{out}/c", gap="30 minutes",
-                         delay="1 hour", available_now=True).awaitTermination()
-    # The last anomaly (time 90,000,000) only advances the watermark; in this one-batch
-    # run the sessions close when the next batch sees the watermark, so run again.
-    spark.createDataFrame([(7, 200_000_000, "C", 1.0, 4.0, 1)], ANOMALY_DDL) \
-        .write.mode("append").parquet(src)
-    rollups.burst_stream(spark, src, f"{out}/b", f"{out}/c", gap="30 minutes",
-                         delay="1 hour", available_now=True).awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/b").collect())
-    batch = detect.bursts(spark.createDataFrame(rows, ANOMALY_DDL), 1_800_000, 2)
-    assert got == sorted(tuple(r) for r in batch.collect())
+    rows = [(1, 0, "A", 1.0, 4.0), (2, 600_000, "A", 2.0, 4.0), (3, 30_000, "A", -1.0, 4.0),
+            (4, 3_000_000, "B", -2.0, 5.0), (5, 3_600_000, "B", -1.0, 5.0),
+            (6, 90_000_000, "A", 1.0, 4.0)]
+    open_burst = [(7, 200_000_000, "C", 1.0, 4.0), (8, 200_000_001, "C", 1.0, 4.0)]
+
+    def found(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    seen = spark.createDataFrame(rows, ANOMALY_DDL)
+    with_open = spark.createDataFrame(rows + open_burst, ANOMALY_DDL)
+    assert found(rollups.closed_bursts(with_open)) == found(detect.bursts(seen, 1_800_000, 2))
+    late = spark.createDataFrame(rows + open_burst + [(9, 900_000, "A", 4.0, 4.0)], ANOMALY_DDL)
+    assert ("A", "up", 0, 900_000, 3, 7.0) in found(rollups.closed_bursts(late))
 
 
 FEED_DDL = "msg_id bigint, msg_partition int, msg_key string, payload string, arrival_ts timestamp"

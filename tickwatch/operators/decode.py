@@ -81,8 +81,8 @@ def distinct_quotes(decoded: DataFrame, *extra: str) -> DataFrame:
     return valid_rows(decoded, *extra).dropDuplicates(["seq"])
 
 
-def rejects(decoded: DataFrame, feed_name: str) -> DataFrame:
+def rejects(decoded: DataFrame, feed_name: str, *extra: str) -> DataFrame:
     """One row per distinct invalid message, with the first failing check as reason."""
     return (decoded.filter(F.col("reason").isNotNull())
-            .select(F.lit(feed_name).alias("feed"), "msg_id", "reason", "payload")
+            .select(F.lit(feed_name).alias("feed"), "msg_id", "reason", "payload", *extra)
             .dropDuplicates(["msg_id"]))

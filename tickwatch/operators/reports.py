@@ -20,10 +20,10 @@ def recent(anomalies: DataFrame, since_ms: int, intensity: float = DEFAULT_INTEN
                             & (F.col("num_of_std_away") > F.lit(intensity)))
 
 
-def rollup(anomalies: DataFrame) -> DataFrame:
-    """Per code: x = sum of change, y = sum of signed score, z = count (bubble axes)."""
+def rollup(anomalies: DataFrame, *extra: str) -> DataFrame:
+    """Per code (and ``extra`` columns): x = sum of change, y = sum of signed score, z = count (bubble axes)."""
     signed = P.signed_score(F.col("num_of_std_away"), F.col("percent_change"))
-    return (anomalies.groupBy("code")
+    return (anomalies.groupBy("code", *extra)
             .agg(F.sum("percent_change").alias("x"), F.sum(signed).alias("y"),
                  F.count("*").alias("z")))
 

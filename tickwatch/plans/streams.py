@@ -15,14 +15,10 @@ from tickwatch.operators import decode as DEC
 from tickwatch.operators import returns as R
 from tickwatch.plans import common as C
 from tickwatch.session import run_dir
-from tickwatch.sources import schemas, storage
+from tickwatch.sources import schemas
 from tickwatch.streaming import feeds as SF
 from tickwatch.streaming import rollups as SR
 
-ROLLUP_SCHEMA = "code string, x double, y double, z bigint"
-BURST_SCHEMA = ("code string, direction string, start_time bigint, end_time bigint, n bigint, "
-                "total_change double")
-
 
 def _run(spark: SparkSession, feed: str, data_dir: str, out_dir: str | None) -> SF.FeedJob:
     job = SF.FeedJob(feed, data_dir, out_dir or run_dir(spark, f"{feed}_stream"))
@@ -96,23 +92,17 @@ def stream_symbol_rollup(spark: SparkSession, data_dir: str, out_dir: str | None
                          since_ms: int = C.SINCE_MS, intensity: float = C.INTENSITY) -> DataFrame:
     """Running per-symbol totals of recent stream anomalies, after the whole stream."""
     out = out_dir or run_dir(spark, "stream_symbol_rollup")
-    job = _run(spark, "stock", data_dir, out)
-    SR.symbol_rollup_stream(spark, job.anomalies_path, f"{out}/symbol_rollup",
-                            f"{out}/_checkpoints/rollup", since_ms, intensity,
-                            available_now=True).awaitTermination()
-    fs, pointers, _ = storage.filesystem(spark, f"{out}/symbol_rollup/pointers")
-    if not fs.exists(pointers):
-        return spark.createDataFrame([], ROLLUP_SCHEMA)
-    return storage.read_current(spark, f"{out}/symbol_rollup")
+    job = SF.FeedJob("stock", data_dir, out)
+    totals = SR.SymbolTotals(job.anomalies_path, f"{out}/symbol_totals", since_ms, intensity)
+    job.after_batch = totals.update
+    job.start(spark, available_now=True).awaitTermination()
+    return totals.current(spark)
 
 
 def stream_anomaly_bursts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bursts emitted by the stream once event time has passed them."""
-    out = out_dir or run_dir(spark, "stream_anomaly_bursts")
-    job = _run(spark, "stock", data_dir, out)
-    SR.burst_stream(spark, job.anomalies_path, f"{out}/bursts", f"{out}/_checkpoints/bursts",
-                    available_now=True).awaitTermination()
-    return spark.read.schema(BURST_SCHEMA).parquet(f"{out}/bursts")
+    job = _run(spark, "stock", data_dir, out_dir)
+    return SR.closed_bursts(SF.stored(spark, job.anomalies_path, schemas.ANOMALIES))
 
 
 _BATCH = "epoch_us(arrival_ts) // 10000000 * 10000"

@@ -1,23 +1,24 @@
 """Structured Streaming jobs over the quote topics.
 
-A micro-batch is handled by ``foreachBatch`` with the batch operators of the library:
-decode, difference within (code, 10-second arrival bucket), detect against the baseline
-snapshot current at the bucket start (re-read on every batch, so a refit applies without a
-restart), and write prices, anomalies and rejects.  Every write replaces the partition of
-its batch id, so a batch replayed after a restart from the checkpoint overwrites its own
-output instead of appending it twice.
-
-Batches are defined by the data (the 10-second bucket of ``arrival_ts``), so a replay of
-history in large micro-batches stores the same rows as the live 10-second trigger.
+Results are defined by the data: a quote is differenced within its (code, 10-second arrival
+bucket), whichever micro-batch brings it.  Each micro-batch appends its decoded messages to
+a table kept by arrival hour, reads back every bucket it touched, and stores the prices,
+anomalies and rejects of these whole buckets as their newest version.  So a bucket split
+over two micro-batches, a message that lands hours late, a copy that lands again and a
+replayed micro-batch all leave the same rows as one pass over all messages.  No watermark
+is needed, and nothing stored is altered or deleted.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructType
 
 from tickwatch.operators import baselines as B
 from tickwatch.operators import decode as DEC
@@ -27,9 +28,9 @@ from tickwatch.sources import schemas, storage, tables
 
 BATCH_MS = 10_000
 TRIGGER = "10 seconds"
-# Re-landed copies carry their original arrival time; within this delay they are dropped
-# by id, beyond it they are older than the watermark and ignored.
-DEDUP_DELAY = "10 minutes"
+HOUR_MS = 3_600_000
+# Bucket of messages without an arrival time; every baseline is newer.
+NO_ARRIVAL = -1
 
 
 def arrival_bucket(arrival_ts: Column, width_ms: int = BATCH_MS) -> Column:
@@ -72,16 +73,54 @@ def kafka_feed_stream(spark: SparkSession, servers: str, topic: str,
         F.col("timestamp").alias("arrival_ts"))
 
 
-def distinct_messages(stream: DataFrame) -> DataFrame:
-    """Drop re-landed copies of a message (same msg_id) across and within batches."""
-    return stream.withWatermark("arrival_ts", DEDUP_DELAY).dropDuplicatesWithinWatermark(["msg_id"])
+def _in_hours(df: DataFrame) -> DataFrame:
+    hour = F.floor(F.col("batch_start") / HOUR_MS).cast("bigint")
+    return df.withColumn("arrival_hour", hour)
+
+
+def _append(df: DataFrame, path: str) -> None:
+    (df.hint("rebalance", "arrival_hour").write.mode("append")
+     .partitionBy("arrival_hour").parquet(path))
+
+
+def _read(spark: SparkSession, path: str, schema: StructType, hours: list[int] | None) -> DataFrame:
+    """A table kept by arrival hour; with ``hours``, only their folders are listed."""
+    if "arrival_hour" not in schema.fieldNames():
+        schema = StructType(schema.fields).add("arrival_hour", LongType())
+    fs, _, jvm = storage.filesystem(spark, path)
+    folders = [path] if hours is None else [f"{path}/arrival_hour={h}" for h in hours]
+    found = [f for f in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(f))]
+    if not found:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*found)
+
+
+def replace_buckets(rows: DataFrame, buckets: DataFrame, path: str, version: str) -> None:
+    """Store ``rows`` as all that the table holds for ``buckets`` from now on.
+
+    Both have ``batch_start``.  The list of buckets is written last, so readers see each
+    bucket as its newest finished version left it, also where that has no rows.
+    """
+    _append(_in_hours(rows.withColumn("version", F.lit(version))), path)
+    _append(_in_hours(buckets.select("batch_start", F.lit(version).alias("version"))),
+            f"{path}-buckets")
+
+
+def stored(spark: SparkSession, path: str, schema: StructType,
+           hours: list[int] | None = None) -> DataFrame:
+    """Current rows of a table written by ``replace_buckets``; empty if there is none yet."""
+    key = StructType().add("batch_start", LongType()).add("version", StringType())
+    newest = (_read(spark, f"{path}-buckets", key, hours)
+              .groupBy("batch_start").agg(F.max("version").alias("version")))
+    rows = _read(spark, path, StructType([*schema.fields, *key.fields]), hours)
+    return (rows.join(newest, ["batch_start", "version"], "left_semi")
+            .select(*schema.fieldNames()))
 
 
 def prices_with_batch(decoded: DataFrame, forex: bool) -> DataFrame:
-    """Batch price rows keeping the bucket start, for detection at the bucket's baseline."""
-    valid = DEC.valid_rows(decoded, "arrival_ts").withColumn(
-        "batch_start", arrival_bucket(F.col("arrival_ts")))
-    rets = R.percent_returns(valid, scope=["batch_start"], bounded_scope=True)
+    """Price rows of whole buckets, with the bucket start for detection at its baseline."""
+    rets = R.percent_returns(DEC.valid_rows(decoded, "batch_start"), scope=["batch_start"],
+                             bounded_scope=True)
     if forex:
         return rets.withColumn("lagged_mid_price", F.col("lagged_price"))
     return rets
@@ -90,7 +129,7 @@ def prices_with_batch(decoded: DataFrame, forex: bool) -> DataFrame:
 def detect_at_batch(prices: DataFrame, snapshots: DataFrame, k: float = 3.0) -> DataFrame:
     """Anomalies against the snapshot current at each row's bucket start."""
     joined = B.attach_snapshot_asof(prices, snapshots, F.col("batch_start"))
-    return DET.flag_outside(joined, k).select(*DET.ANOMALY_COLUMNS)
+    return DET.flag_outside(joined, k).select(*DET.ANOMALY_COLUMNS, "batch_start")
 
 
 @dataclass
@@ -101,6 +140,8 @@ class FeedJob:
     data_dir: str           # folder with the feed table and the snapshot table
     out_dir: str            # folder of the stored tables and the checkpoint
     k: float = 3.0
+    # Called with (session, touched hours, version) once a micro-batch's anomalies are stored.
+    after_batch: Callable[[SparkSession, list[int], str], None] | None = None
 
     @property
     def forex(self) -> bool:
@@ -118,39 +159,54 @@ class FeedJob:
     def quarantine_path(self) -> str:
         return f"{self.out_dir}/quarantine_{self.feed}"
 
+    @property
+    def messages_path(self) -> str:
+        return f"{self.out_dir}/messages_{self.feed}"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.out_dir}/_checkpoints/{self.feed}"
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Decode, difference, store prices, detect, store anomalies and rejects."""
+        """Store the batch's messages, then the results of every bucket they fall in."""
         spark = batch.sparkSession
+        version = f"{batch_id:012d}-{time.time_ns():020d}"
         decode = DEC.decode_forex if self.forex else DEC.decode_stock
-        decoded = decode(batch).persist()
+        landed = _in_hours(decode(batch).withColumns({
+            "payload": F.when(F.col("reason").isNotNull(), F.col("payload")),
+            "batch_start": F.coalesce(arrival_bucket(F.col("arrival_ts")), F.lit(NO_ARRIVAL)),
+        })).persist()
         try:
-            # One pass fills the cache that the three writes read; a batch without
-            # messages (e.g. one that only advances the watermark) writes nothing.
-            if decoded.count() == 0:
+            hours = [r[0] for r in landed.select("arrival_hour").distinct().collect()]
+            if not hours:
                 return
-            tag = F.lit(batch_id).cast("bigint")
-            rejects = DEC.rejects(decoded, self.feed).withColumn("batch_id", tag)
-            storage.overwrite_partitions(rejects, self.quarantine_path, ["batch_id"])
-            prices = prices_with_batch(decoded, self.forex).persist()
+            _append(landed, self.messages_path)
+            buckets = landed.select("batch_start").distinct()
+            whole = _read(spark, self.messages_path, landed.schema, hours).join(
+                buckets, "batch_start", "left_semi")
+            self._store_results(whole, buckets, version)
+            if self.after_batch:
+                self.after_batch(spark, hours, version)
+        finally:
+            landed.unpersist()
+
+    def _store_results(self, whole: DataFrame, buckets: DataFrame, version: str) -> None:
+        spark = whole.sparkSession
+        replace_buckets(DEC.rejects(whole, self.feed, "batch_start"), buckets,
+                        self.quarantine_path, version)
+        prices = prices_with_batch(whole, self.forex).persist()
+        try:
+            rows = prices
             if self.forex:
-                stored = prices.select(
-                    "seq", F.current_timestamp().alias("processing_time"), "time", "code",
-                    "bid_price", "ask_price", "mid_price", "bid_ask_spread", "lagged_mid_price",
-                    "percent_change")
-            else:
-                stored = prices.select(*R.STOCK_PRICE_COLUMNS)
-            stored = storage.require_not_null(stored, "time", "code").withColumn("batch_id", tag)
-            storage.overwrite_partitions(stored, self.prices_path, ["batch_id"])
-            snaps = tables.snapshots(spark, self.data_dir)
-            anomalies = detect_at_batch(prices, snaps, self.k).withColumn("batch_id", tag)
-            storage.overwrite_partitions(anomalies, self.anomalies_path, ["batch_id"])
-            prices.unpersist()
+                rows = prices.withColumn("processing_time", F.current_timestamp())
+            schema = schemas.FOREX_PRICES if self.forex else schemas.STOCK_PRICES
+            rows = rows.select(*schema.fieldNames(), "batch_start")
+            replace_buckets(storage.require_not_null(rows, "time", "code"), buckets,
+                            self.prices_path, version)
+            anomalies = detect_at_batch(prices, tables.snapshots(spark, self.data_dir), self.k)
+            replace_buckets(anomalies, buckets, self.anomalies_path, version)
         finally:
-            decoded.unpersist()
+            prices.unpersist()
 
     def start(self, spark: SparkSession, available_now: bool = False,
               max_files_per_trigger: int | None = None,
@@ -161,22 +217,9 @@ class FeedJob:
         """
         messages = source if source is not None else feed_stream(
             spark, self.data_dir, f"{self.feed}_feed", max_files_per_trigger)
-        source = distinct_messages(messages)
-        writer = (source.writeStream.foreachBatch(self.process_batch)
+        writer = (messages.writeStream.foreachBatch(self.process_batch)
                   .option("checkpointLocation", self.checkpoint)
                   .queryName(f"{self.feed}_feed_{abs(hash(self.out_dir)) % 10**8}"))
         writer = (writer.trigger(availableNow=True) if available_now
                   else writer.trigger(processingTime=TRIGGER))
         return writer.start()
-
-
-def stored(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A stored table of a streaming job, without its batch partition column.
-
-    Batches that produced no rows write no files, so a table may not exist yet; it then
-    reads as empty with its declared schema.
-    """
-    fs, hpath, _ = storage.filesystem(spark, path)
-    if not fs.exists(hpath):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

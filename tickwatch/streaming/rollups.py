@@ -1,70 +1,59 @@
-"""Streaming consumers of the stored anomalies: running rollups and bursts."""
+"""What is kept from a feed job's stored anomalies: running totals and closed bursts."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
-from tickwatch.functions import prices as P
 from tickwatch.operators import detect as DET
-from tickwatch.sources import schemas, storage
-
-ANOMALY_STREAM_SCHEMA = T.StructType(
-    [*schemas.ANOMALIES.fields, T.StructField("batch_id", T.LongType())])
+from tickwatch.operators import reports as REP
+from tickwatch.sources import schemas
+from tickwatch.streaming import feeds as SF
 
+TOTALS = (T.StructType().add("code", T.StringType()).add("x", T.DoubleType())
+          .add("y", T.DoubleType()).add("z", T.LongType()))
 
-def anomaly_stream(spark: SparkSession, anomalies_path: str) -> DataFrame:
-    """New anomaly files of a feed job, as a stream."""
-    return spark.readStream.schema(ANOMALY_STREAM_SCHEMA).parquet(anomalies_path)
 
+@dataclass
+class SymbolTotals:
+    """Per-symbol totals of recent anomalies, kept per arrival hour.
 
-def symbol_rollup_stream(spark: SparkSession, anomalies_path: str, out_path: str,
-                         checkpoint: str, since_ms: int, intensity: float,
-                         available_now: bool = False) -> StreamingQuery:
-    """Per-symbol totals of recent anomalies, updated incrementally per batch.
-
-    The totals live in the aggregation state (one row per symbol); each batch publishes
-    the full, current totals as a new version of the rollup table.
+    ``update`` runs after each micro-batch of a feed job (its ``after_batch``).  It counts
+    only the hours the batch touched, and replaces their totals, so anomalies that are
+    stored anew are never counted twice.
     """
-    anomalies = anomaly_stream(spark, anomalies_path)
-    recent = anomalies.filter((F.col("time") > since_ms) & (F.col("num_of_std_away") > intensity))
-    signed = P.signed_score(F.col("num_of_std_away"), F.col("percent_change"))
-    totals = (recent.groupBy("code")
-              .agg(F.sum("percent_change").alias("x"), F.sum(signed).alias("y"),
-                   F.count("*").alias("z")))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        storage.publish_version(batch.sparkSession, out_path, batch, f"{batch_id:012d}")
-
-    writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="10 seconds")
-    return writer.start()
-
-
-def burst_stream(spark: SparkSession, anomalies_path: str, out_path: str, checkpoint: str,
-                 gap: str = "30 minutes", min_count: int = 2, delay: str = "1 hour",
-                 available_now: bool = False) -> StreamingQuery:
-    """Same-direction anomaly bursts, emitted once the watermark has passed them.
 
-    Session windows per (code, direction) join anomalies within ``gap``; a session is
-    final, and appended, when event time (quote time less ``delay``) passes its end.
+    anomalies_path: str
+    path: str
+    since_ms: int
+    intensity: float
+
+    def update(self, spark: SparkSession, hours: list[int], version: str) -> None:
+        buckets = spark.createDataFrame([(h * SF.HOUR_MS,) for h in hours], "batch_start bigint")
+        located = T.StructType([*schemas.ANOMALIES.fields, T.StructField("arrival_hour", T.LongType())])
+        anomalies = SF.stored(spark, self.anomalies_path, located, hours)
+        recent = REP.recent(anomalies, self.since_ms, self.intensity)
+        totals = REP.rollup(recent, "arrival_hour")
+        SF.replace_buckets(
+            totals.select("code", "x", "y", "z", (F.col("arrival_hour") * SF.HOUR_MS).alias("batch_start")),
+            buckets, self.path, version)
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """One row per symbol: summed change x, summed signed score y, count z."""
+        return (SF.stored(spark, self.path, TOTALS).groupBy("code")
+                .agg(F.sum("x").alias("x"), F.sum("y").alias("y"), F.sum("z").alias("z")))
+
+
+def closed_bursts(anomalies: DataFrame, gap_ms: int = 1_800_000, min_count: int = 2,
+                  delay_ms: int = 3_600_000) -> DataFrame:
+    """Same-direction bursts that event time has passed.
+
+    A burst is closed once the newest anomaly is more than ``gap_ms + delay_ms`` past its
+    end.  Anomalies that come later still are not dropped: they correct it.
     """
-    anomalies = anomaly_stream(spark, anomalies_path)
-    d = (anomalies.withColumn("direction", DET.direction(F.col("percent_change")))
-         .filter(F.col("direction").isNotNull())
-         .withColumn("ts", F.timestamp_millis(F.col("time")))
-         .withWatermark("ts", delay))
-    sessions = (d.groupBy("code", "direction", F.session_window("ts", gap).alias("w"))
-                .agg(F.count("*").alias("n"), F.min("time").alias("start_time"),
-                     F.max("time").alias("end_time"), F.sum("percent_change").alias("total_change"))
-                .filter(F.col("n") >= min_count)
-                .select("code", "direction", "start_time", "end_time", "n", "total_change"))
-    writer = (sessions.writeStream.outputMode("append").format("parquet")
-              .option("path", out_path).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="10 seconds")
-    return writer.start()
+    newest = anomalies.select(F.max("time")).scalar()
+    return (DET.bursts(anomalies, gap_ms, min_count)
+            .where(F.col("end_time") + gap_ms + delay_ms < newest))
