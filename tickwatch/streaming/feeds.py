@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tickwatch.operators import baselines as B
 from tickwatch.operators import decode as DEC
@@ -86,7 +86,7 @@ def _append(df: DataFrame, path: str) -> None:
 def _read(spark: SparkSession, path: str, schema: StructType, hours: list[int] | None) -> DataFrame:
     """A table kept by arrival hour; with ``hours``, only their folders are listed."""
     if "arrival_hour" not in schema.fieldNames():
-        schema = StructType(schema.fields).add("arrival_hour", LongType())
+        schema = StructType([*schema.fields, StructField("arrival_hour", LongType())])
     fs, _, jvm = storage.filesystem(spark, path)
     folders = [path] if hours is None else [f"{path}/arrival_hour={h}" for h in hours]
     found = [f for f in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(f))]
