@@ -46,6 +46,20 @@ CASES = [
     ("plans.subscriptions", "forex_subscriptions", "code"),
     ("plans.subscriptions", "subscribed_forex_quotes", "seq"),
     ("plans.streams", "batch_edge_losses", "seq"),
+    ("plans.baselines", "baselines_for_listed_codes", "code"),
+    ("plans.dashboard", "ticker_anomaly_flags", "seq"),
+    ("plans.detection", "self_fitted_anomalies", "seq"),
+    ("plans.dashboard", "recent_anomalies", "seq"),
+    ("plans.feeds", "mid_and_spread", "seq"),
+    ("plans.returns", "distinct_price_codes", "code"),
+    ("plans.dashboard", "distinct_industries", "industry"),
+    ("jobs.backfill", "stock_anomaly_backfill", "seq"),
+    ("jobs.backfill", "forex_anomaly_backfill", "seq"),
+    ("plans.streams", "forex_stream_job", "seq"),
+    ("plans.streams", "forex_stream_prices", "seq"),
+    ("plans.streams", "stock_stream_job", "seq"),
+    ("plans.streams", "stock_stream_prices", "seq"),
+    ("plans.streams", "stream_symbol_rollup", "code"),
 ]
 
 
