@@ -28,6 +28,16 @@ def test_items_are_found_whole_changed_and_short(docs, spark):
     assert [r.doc_id for r in decontaminate.without_benchmark(rows, items).orderBy("doc_id").collect()] == [3, 5, 6, 7]
 
 
+def test_documents_shorter_than_an_item_are_compared_whole(docs, spark):
+    item = words(random.Random(2), 38)
+    own = item.split()
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    rows = docs([(1, " ".join(own[:37])), (2, " ".join(own[5:])), (3, " ".join(own[:25])), (4, own[0])])
+    got = {r.doc_id: (r.similarity, r.first_word, r.n_words) for r in decontaminate.benchmark_matches(rows, items).collect()}
+    assert got == {1: (pytest.approx(33 / 34), 0, 38), 2: (pytest.approx(29 / 34), 0, 38)}
+    assert {r.doc_id for r in decontaminate.without_benchmark(rows, items).collect()} == {3, 4}
+
+
 @pytest.mark.parametrize("root", [8, 512])
 def test_mix_meets_targets_with_whole_copies(spark, monkeypatch, root):
     monkeypatch.setattr(mixing, "ROOT", root)

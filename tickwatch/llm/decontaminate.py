@@ -1,13 +1,13 @@
 """Find benchmark items inside documents, also slightly changed copies.
 
-Item-sized windows of a document get a SimHash fingerprint.  Cut into one block more than
-the radius, two fingerprints within the radius agree in some block, so looking blocks up
-finds all of them; the exact similarity of weighted word shingles then decides.
+Item-sized windows of a document are compared with the item by their weighted word shingles;
+a document shorter than an item is one window.  A window that is similar enough misses little
+of the item's weight, so it holds one of the item's rarest shingles: looking those up finds
+every item that can match, and only these are compared.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,111 +22,94 @@ from tickwatch.llm.shingles import ordered_shingles, word_hashes
 
 WIDTH = 5
 LEAST = 0.8
-RADIUS = 12
 PART_CHARS = 16_000_000
-CUTS = np.linspace(0, 64, RADIUS + 2).astype(np.uint64)
+ROUNDING = 1e-9
 
 
 class Items(NamedTuple):
-    """Benchmark items ready for the search, and their shingles by width."""
+    """Benchmark items ready for the search.
+
+    ``rarest`` has, by shingle width, the shingles to look up in ascending order and the item
+    of each; ``known`` has all shingles in ascending order, and ``weights`` theirs.
+    """
     ids: list
-    sets: list[frozenset[int]]
-    lengths: np.ndarray
-    prints: np.ndarray
-    blocks: list[tuple[np.ndarray, np.ndarray]]
-    shingles: dict[int, np.ndarray]
-    weights: dict[int, float]
-    rare: float
-
-
-def fingerprints(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """64-bit SimHash of the ``length`` words from each start; each word votes on each bit."""
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).astype(np.int32) * 2 - 1
-    sums = np.vstack([np.zeros((1, 64), np.int32), np.cumsum(bits, axis=0)])
-    return np.packbits(sums[starts + length] > sums[starts], axis=1).view(np.uint64).ravel()
-
-
-def _blocks(prints: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
-    """Each block of the fingerprints, together with the length in words."""
-    for low, high in zip(CUTS[:-1], CUTS[1:]):
-        part = (prints >> low) & ((np.uint64(1) << (high - low)) - np.uint64(1))
-        yield lengths.astype(np.uint64) << np.uint64(8) | part
-
-
-def close_pairs(prints: np.ndarray, lengths: np.ndarray, items: Items) -> np.ndarray:
-    """All ``(window, item)`` of one length within the radius, looked up block by block."""
-    pairs = []
-    for values, (order, ranked) in zip(_blocks(prints, lengths), items.blocks):
-        low, high = np.searchsorted(ranked, values), np.searchsorted(ranked, values, side="right")
-        count = high - low
-        left = np.repeat(np.arange(len(prints)), count)
-        right = order[np.arange(len(left)) - np.repeat(np.cumsum(count) - count - low, count)]
-        near = np.bitwise_count(prints[left] ^ items.prints[right]) <= RADIUS
-        pairs.append(left[near] * len(items.ids) + right[near])
-    both = np.unique(np.concatenate(pairs))
-    return np.stack([both // len(items.ids), both % len(items.ids)], 1)
+    lengths: list[int]
+    sets: list[np.ndarray]
+    rarest: dict[int, tuple[np.ndarray, np.ndarray]]
+    known: np.ndarray
+    weights: np.ndarray
+
+    def weigh(self, shingles: np.ndarray) -> np.ndarray:
+        """Weight of each shingle; those in no item weigh most."""
+        place = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
+        return np.where(self.known[place] == shingles, self.weights[place], np.log1p(len(self.ids)))
 
 
 def prepare(rows: list[tuple[object, str | None]]) -> Items:
     """Index ``(item_id, text)`` rows; items without words are left out."""
     words = [(i, word_hashes(text)) for i, text in rows]
     words = [(i, w) for i, w in words if len(w)]
-    sets = [frozenset(ordered_shingles(w, WIDTH).tolist()) for _, w in words]
-    seen = Counter(x for s in sets for x in s)
-    shingles: dict[int, set[int]] = {}
-    for (_, w), s in zip(words, sets):
-        shingles.setdefault(min(WIDTH, len(w)), set()).update(s)
-    lengths = np.array([len(w) for _, w in words], np.int64)
-    prints = np.array([fingerprints(w, np.array([0]), len(w))[0] for _, w in words], np.uint64)
-    blocks = [(order := np.argsort(values, kind="stable"), values[order])
-              for values in _blocks(prints, lengths)]
-    return Items([i for i, _ in words], sets, lengths, prints, blocks,
-                 {w: np.array(sorted(s), np.uint64) for w, s in shingles.items()},
-                 {x: float(np.log1p(len(sets) / n)) for x, n in seen.items()}, float(np.log1p(len(sets))))
+    sets = [np.unique(ordered_shingles(w, WIDTH)) for _, w in words]
+    known, seen = np.unique(np.concatenate(sets or [np.empty(0, np.uint64)]), return_counts=True)
+    items = Items([i for i, _ in words], [len(w) for _, w in words], sets, {}, known, np.log1p(len(sets) / seen))
+    entries: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+    for k, shingles in enumerate(sets):
+        weights = items.weigh(shingles)
+        order = np.argsort(-weights, kind="stable")
+        total = np.cumsum(weights[order])
+        enough = np.searchsorted(total, (1 - LEAST + ROUNDING) * total[-1], side="right") + 1
+        rare = shingles[order[:enough]]
+        entries.setdefault(min(WIDTH, items.lengths[k]), []).append((rare, np.full(len(rare), k)))
+    for width, found in entries.items():
+        rare, owner = map(np.concatenate, zip(*found))
+        order = np.argsort(rare, kind="stable")
+        items.rarest[width] = rare[order], owner[order]
+    return items
+
+
+def _distinct_sums(weights: np.ndarray, count: int, earlier: np.ndarray, again: np.ndarray) -> np.ndarray:
+    """Weight of the distinct shingles among the ``count`` from each start.
+
+    ``again`` has the places of repeated shingles, ``earlier`` where each occurred last.
+    """
+    total = np.append(0, np.cumsum(weights))
+    sums = total[count:] - total[:-count]
+    near = again - earlier < count
+    earlier, again = earlier[near], again[near]
+    first, last = np.maximum(again - count + 1, 0), np.minimum(earlier, len(sums) - 1)
+    twice = (np.bincount(first, weights[again], len(sums) + 1) - np.bincount(last + 1, weights[again], len(sums) + 1))
+    return sums - np.cumsum(twice)[:-1]
 
 
 def find_items(text: str | None, items: Items) -> dict[int, tuple[float, int]]:
-    """Position of each item found in ``text``, with its best similarity and first word.
-
-    A window can reach the similarity only if four ninths of its shingles occur in items,
-    as no shingle weighs more than an unknown one; other windows get no fingerprint.
-    """
+    """Position of each item found in ``text``, with its best similarity and first word."""
     words = word_hashes(text)
-    known = {}
-    for width, wanted in items.shingles.items():
-        if len(words) >= width:
-            own = ordered_shingles(words, width)
-            hit = wanted[np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)] == own
-            if hit.any():
-                known[width] = own, np.append(0, np.cumsum(hit))
-    windows, starts, lengths = [], [], []
-    for length in np.unique(items.lengths).tolist() if known else ():
-        width = min(WIDTH, length)
-        if width not in known or length > len(words):
-            continue
-        hits, count = known[width][1], length - width + 1
-        begin = np.flatnonzero(9 * (hits[count:] - hits[:-count]) >= 4 * count)
-        if len(begin):
-            low = begin[0]
-            windows.append(fingerprints(words[low:begin[-1] + length], begin - low, length))
-            starts.append(begin)
-            lengths.append(np.full(len(begin), length))
     found: dict[int, tuple[float, int]] = {}
-    if not windows:
-        return found
-    starts, lengths = np.concatenate(starts), np.concatenate(lengths)
-
-    def weigh(shingles: frozenset[int]) -> float:
-        return sum(items.weights.get(x, items.rare) for x in sorted(shingles))
-
-    for w, item in close_pairs(np.concatenate(windows), lengths, items).tolist():
-        start, length = int(starts[w]), int(lengths[w])
-        width = min(WIDTH, length)
-        window = frozenset(known[width][0][start:start + length - width + 1].tolist())
-        alike = weigh(window & items.sets[item]) / weigh(window | items.sets[item])
-        best = found.get(item, (LEAST, start + 1))
-        if (-alike, start) < (-best[0], best[1]):
-            found[item] = alike, start
+    for width, (rare, owner) in items.rarest.items():
+        if len(words) < width:
+            continue
+        own = ordered_shingles(words, width)
+        hits = np.unique(own[rare[np.minimum(np.searchsorted(rare, own), len(rare) - 1)] == own])
+        if not len(hits):
+            continue
+        ends = zip(np.searchsorted(rare, hits), np.searchsorted(rare, hits, side="right"))
+        distinct, weights = np.unique(own), items.weigh(own)
+        order = np.argsort(own, kind="stable")
+        same = own[order[1:]] == own[order[:-1]]
+        repeats = order[:-1][same], order[1:][same]
+        for item in np.unique(np.concatenate([owner[low:high] for low, high in ends])).tolist():
+            wanted = items.sets[item]
+            size = items.weigh(wanted).sum()
+            if items.weigh(np.intersect1d(wanted, distinct, assume_unique=True)).sum() < (LEAST - ROUNDING) * size:
+                continue
+            count = min(items.lengths[item] - width + 1, len(own))
+            shared = _distinct_sums(np.where(np.isin(own, wanted), weights, 0), count, *repeats)
+            alike = shared / (_distinct_sums(weights, count, *repeats) + size - shared)
+            start = int(np.argmax(alike >= alike.max() - ROUNDING))
+            window = np.unique(own[start:start + count])
+            exact = float(items.weigh(np.intersect1d(window, wanted)).sum() / items.weigh(np.union1d(window, wanted)).sum())
+            if exact >= LEAST:
+                found[item] = exact, start
     return found
 
 
@@ -143,8 +126,8 @@ def item_parts(items: DataFrame) -> Iterator[Items]:
 def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``(doc_id, item_id, similarity, first_word, n_words)`` of each item found in a document.
 
-    ``items`` has ``(item_id, text)``.  Every window of every whole text counts; a longer
-    benchmark takes more passes over the documents.  Null and blank texts match nothing,
+    ``items`` has ``(item_id, text)``.  Every window of every whole text counts, and a text
+    shorter than an item counts as a whole; a longer benchmark takes more passes over the documents.  Null and blank texts match nothing,
     repeated rows give repeated matches.
     """
     kind = items.schema["item_id"].dataType.simpleString()
@@ -152,7 +135,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
     out = None
     for part in item_parts(items):
         def search(batch: pa.RecordBatch, part=part) -> pa.RecordBatch:
-            rows = [(doc, part.ids[k], alike, start, int(part.lengths[k]))
+            rows = [(doc, part.ids[k], alike, start, part.lengths[k])
                     for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"))
                     for k, (alike, start) in sorted(find_items(text.as_py(), part).items())]
             return pa.record_batch(list(map(list, zip(*rows))) or [[]] * 5, schema=arrow)
