@@ -38,6 +38,16 @@ def test_documents_shorter_than_an_item_are_compared_whole(docs, spark):
     assert {r.doc_id for r in decontaminate.without_benchmark(rows, items).collect()} == {3, 4}
 
 
+def test_copies_at_the_least_similarity_are_all_found():
+    draw = random.Random(1)
+    texts = [words(draw, draw.randint(20, 60)) for _ in range(300)]
+    items = decontaminate.prepare(list(enumerate(texts)))
+    for k, text in enumerate(texts):
+        own = text.split()
+        cut = (len(own) - 4) // 9  # of n shingles n - cut are shared, and n + cut are in either
+        assert k in decontaminate.find_items(" ".join(own[cut:]) + " " + words(draw, 30), items), k
+
+
 @pytest.mark.parametrize("root", [8, 512])
 def test_mix_meets_targets_with_whole_copies(spark, monkeypatch, root):
     monkeypatch.setattr(mixing, "ROOT", root)

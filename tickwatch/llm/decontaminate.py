@@ -108,7 +108,7 @@ def find_items(text: str | None, items: Items) -> dict[int, tuple[float, int]]:
             start = int(np.argmax(alike >= alike.max() - ROUNDING))
             window = np.unique(own[start:start + count])
             exact = float(items.weigh(np.intersect1d(window, wanted)).sum() / items.weigh(np.union1d(window, wanted)).sum())
-            if exact >= LEAST:
+            if exact >= LEAST - ROUNDING:
                 found[item] = exact, start
     return found
 
