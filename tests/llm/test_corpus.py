@@ -127,6 +127,16 @@ def test_urls_by_rule_and_by_template(spark):
     assert (got[60], got[61]) == ("block", "allow")
 
 
+@pytest.mark.parametrize("others", [0, 1])
+def test_blocked_branches_do_not_speak_for_unlabelled_ones(spark, others):
+    pages = ([f"http://h.com/de/a{k}" for k in range(8)] + ["http://h.com/fr/a"] * others
+             + [f"http://h.com/{lang}/a{k}" for lang in ("en", "es", "7") for k in range(200)]
+             + [f"http://i.com/fr/a{k}" for k in range(24)])
+    got = url_filter.judge_urls(spark.createDataFrame(list(enumerate(pages)), "page_id int, url string")).collect()
+    assert len(got) == len(pages)
+    assert {r.path for r in got if r.verdict == "block"} == {f"/de/a{k}" for k in range(8)}
+
+
 def test_pipeline_stages(docs, spark, tmp_path):
     draw = random.Random(6)
     item = words(draw, 30)

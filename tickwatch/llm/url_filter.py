@@ -3,6 +3,8 @@
 Per host, path segments form a tree.  Values with digits and rare values are variable and
 become wildcards; so do branches whose labelled share does not differ significantly from
 that of their siblings.  A template is rejected by the smoothed share of blocked URLs.
+Labels speak for unlabelled branches only below a branch that differed from its siblings;
+elsewhere unlabelled branches get a wildcard of their own, ``?``, which has no labels.
 """
 
 from __future__ import annotations
@@ -44,22 +46,25 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 def _templates(paths: DataFrame) -> DataFrame:
     """``(host, segments, good, bad, template)`` with the template of each distinct path."""
-    rows = paths.withColumn("template", F.lit(""))
+    rows = paths.withColumn("template", F.lit("")).withColumn("told", F.lit(False))
     for depth in range(DEPTH):
         value = F.get("segments", F.lit(depth))
         rows = rows.withColumn("value", F.coalesce(value, F.lit("")))
         branch = rows.groupBy("host", "template", "value").agg(*(F.sum(c).alias(c) for c in ("n", "good", "bad")))
         parent = branch.groupBy("host", "template").agg(*(F.sum(c).alias("all_" + c) for c in ("n", "good", "bad")))
-        own, rest = F.col("good") + F.col("bad"), F.col("all_good") + F.col("all_bad") - F.col("good") - F.col("bad")
-        share = F.col("all_bad") / (F.col("all_good") + F.col("all_bad"))
+        own = F.nullif(F.col("good") + F.col("bad"), F.lit(0))
+        rest = F.nullif(F.col("all_good") + F.col("all_bad") - F.col("good") - F.col("bad"), F.lit(0))
+        share = F.col("all_bad") / (own + rest)
         apart = F.abs(F.col("bad") / own - (F.col("all_bad") - F.col("bad")) / rest)
         differs = apart > SIGNIFICANT * F.sqrt(share * (1 - share) * (1 / own + 1 / rest))
-        fixed = (branch.join(parent, ["host", "template"])
-                 .where((own > 0) & (rest > 0)).where(differs & (F.col("n") >= RARE * F.col("all_n")))
-                 .select("host", "template", "value", F.lit(True).alias("fixed")))
+        fixed = (branch.join(parent, ["host", "template"]).where(rest.isNotNull())
+                 .select("host", "template", "value", F.when(own.isNull(), False)
+                         .when(differs & (F.col("n") >= RARE * F.col("all_n")), True).alias("fixed"))
+                 .where("fixed is not null"))
         rows = rows.join(fixed, ["host", "template", "value"], "left").withColumn("template", F.concat(
             "template", F.when(F.col("value") == "", "").when(F.col("fixed"), F.concat(F.lit("/"), "value"))
-            .otherwise("/*"))).drop("fixed", "value")
+            .when(~F.col("fixed") & ~F.col("told"), "/?").otherwise("/*")))
+        rows = rows.withColumn("told", F.col("told") | F.coalesce("fixed", F.lit(False))).drop("fixed", "value")
     return rows
 
 
