@@ -23,10 +23,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = ngram_join.similar_text_groups(docs, words=5, same=80, of=100)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the row with the smallest id of each group of near copies, null ids last.
+
+    Ids can be null or repeated, so rows get a key of their own, which is stored with them.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed")
+    groups = ngram_join.similar_text_groups(rows.select(F.col("_row").alias("doc_id"), "text"), words=5, same=80, of=100)
+    groups = stored(groups.select(F.col("doc_id").alias("_row"), "component_id"), "row-groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row")
+    first = (rows.select("_row", order.alias("place")).join(groups, "_row")
+             .groupBy("component_id").agg(F.min("place").alias("place")).select("place._row"))
+    copies = groups.select("_row").join(first, "_row", "left_anti")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -154,3 +154,26 @@ def test_pipeline_stages(docs, spark, tmp_path):
     kept = {r.doc_id for r in table.select("doc_id").collect()}
     assert not kept & {100, 101, 102, 201, 203} and set(range(60)) <= kept
     assert corpus_pipeline.run(spark, str(tmp_path)).count() >= len(kept)
+
+
+def test_pipeline_stages_keep_rows_with_null_and_repeated_ids(docs, spark, tmp_path):
+    draw = random.Random(7)
+    text = [words(draw, 40) for _ in range(9)]
+    rows = docs([(None, text[0]), (None, text[1]), (None, text[1]), (1, text[2]), (1, text[2]), (2, text[3]), (2, text[4]),
+                 (3, text[4]), (None, text[5]), (4, text[5]), (5, text[6]), (6, text[7]), (7, text[8])])
+    spark.createDataFrame([(1, text[8])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(1, 0), (2, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    want = [(None, text[0]), (None, text[1]), (1, text[2]), (2, text[3]), (2, text[4]), (4, text[5]), (5, text[6]), (6, text[7])]
+    got = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "text").collect()
+    assert Counter(map(tuple, got)) == Counter(want)
+
+
+def test_repeated_rows_are_mixed_one_by_one(docs):
+    draw = random.Random(8)
+    rows = docs([(k % 3 or None, words(draw, 10)) for k in range(30)] + [(1, "a b c")] * 5, source="a").union(
+        docs([(k % 3 or None, words(draw, 10)) for k in range(50)], source="b"))
+    sizes = rows.select("source", mixing.word_count(rows["text"]).alias("size"))
+    for r in mixing.source_targets(sizes).collect():
+        mixed = mixing.mixed_documents(rows).where(f"source = '{r.source}'")
+        assert abs(sum(len(x.text.split()) for x in mixed.collect()) - r.target) <= 10

@@ -140,13 +140,19 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_CO
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` as mixed: each row as often as the mix takes it, with the same columns.
 
-    Documents without words are left out, as no target counts them.
+    Documents without words are left out, as no target counts them.  Ids can be null or
+    repeated: rows are known by a hash of id and text, and rows of one hash by their order.
     """
-    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    times = (mix(sizes).where("taken > 0").groupBy("doc_id")
-             .agg(F.max(F.expr("taken div size")).cast("int").alias("_times")))
-    names = [f"`{c}`" for c in docs.columns]
-    return (docs.join(times, "doc_id").select(*names, F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("_copy"))
+    key = F.xxhash64("doc_id", "text")
+    sized = docs.withColumn("_key", key).withColumn("_size", word_count(F.col("text"))).where("_size > 0")
+    mixed = mix(sized.select(F.col("_key").alias("doc_id"), "source", F.col("_size").alias("size")))
+    times = (mixed.groupBy(F.col("doc_id").alias("_key"))
+             .agg(F.sort_array(F.collect_list(F.struct("source", "size", F.expr("cast(taken div size as int)").alias("times"))))
+                  .alias("_times")))
+    same = Window.partitionBy("_key").orderBy("source", "_size")
+    taken = F.get("_times", F.col("_nth") - 1)["times"]
+    return (sized.withColumn("_nth", F.row_number().over(same)).join(times, "_key").where(taken > 0)
+            .select(*(f"`{c}`" for c in docs.columns), F.explode(F.sequence(F.lit(1), taken)).alias("_copy"))
             .drop("_copy"))
 
 
