@@ -25,6 +25,8 @@ from tickwatch.llm.labelled import held_out, labelled_sample, sigmoid
 WORD = re.compile(r"[^\W\d_]+")
 SENTENCE = re.compile(r"[.!?\n]+")
 PREFIXES = (4, 5, 6, 7)
+#: Features or words that a task keeps in memory.
+HELD = 50_000
 
 #: Terms naming groups of people, by kind; the first word of each kind is neutral.
 IDENTITY_TERMS = {
@@ -86,7 +88,7 @@ def _counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen.update(found)
             if label:
                 toxic.update(found)
-            if len(seen) > 500_000:
+            if len(seen) > HELD:
                 yield out()
                 seen.clear()
                 toxic.clear()
@@ -175,7 +177,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 found = set()
                 for word in set(WORD.findall(text.lower())) if text else ():
                     if word not in known:
-                        if len(known) > 500_000:
+                        if len(known) > 2 * HELD:
                             known.clear()
                         known[word] = tuple(f for f in word_features(word) if f in weights)
                     found.update(known[word])
