@@ -41,7 +41,7 @@ def test_words_encoded_once_give_the_ids_of_whole_texts(tokenizer):
     pieces = ["It's", "Hello", "world.", "naïve", "don't!?", "3.14", "日本語", "é", "İstanbul", "ΣΟΦΟΣ", "...", "a\x1cb",
               "<|endoftext|>", "x<|endoftext|>y", "🙂", "ﬁ", "'s", "U.S.", " ", "​", "word;", "A" * 200]
     own = Tokenizer.from_str(tokenizer)
-    encode = token_files.encoder(own)
+    encode = token_files.encoder(tokenizer).encode
     for _ in range(500):
         text = "".join(draw.choice(pieces) + draw.choice([" ", "\n\t", "", "  "]) for _ in range(draw.randrange(12)))
         assert np.frombuffer(encode(text), "<u4").tolist() == own.encode(text, add_special_tokens=False).ids, text

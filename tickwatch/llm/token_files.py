@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator
+import struct
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -27,9 +29,9 @@ END_ID = 2
 SHARD_IDS = 1 << 20
 #: A rule must replace so many pairs, and a pass over the ids this share of them.
 LEAST_PAIRS = 8
-LEAST_GAIN = 0.01
+LEAST_GAIN = 0.02
 HASH_BITS = 20
-CACHED_WORDS = 120_000
+CACHED_WORDS = 300_000
 #: Control characters that Python takes for white space and tokenizers do not.
 ODD_SPACE = re.compile("[\x1c-\x1f]")
 
@@ -118,43 +120,46 @@ def expand(grammar: Grammar, start: int = 0, stop: int | None = None) -> np.ndar
     return out[start - skipped:None if stop is None else stop - skipped]
 
 
-def encoder(tokenizer: Tokenizer) -> Callable[[str], bytes]:
-    """A function that gives the ids of a text as little-endian 32-bit numbers.
+class Encoder(dict):
+    """Ids of words, as little-endian 32-bit numbers, and of texts made of them.
 
     The tokenizer must drop white space, so that no token spans it: each word is then encoded
     once and remembered.  A word of ASCII letters is one piece for the tokenizer's model.
     """
-    known: dict[str, bytes] = {}
-    model = tokenizer.model
 
-    def packed(ids: list[int]) -> bytes:
-        return np.array(ids, "<u4").tobytes()
+    def __init__(self, tokenizer: str) -> None:
+        self.rules = Tokenizer.from_str(tokenizer)
+        self.model = self.rules.model
 
-    def whole(text: str) -> bytes:
-        return packed(tokenizer.encode(text, add_special_tokens=False).ids)
+    def whole(self, text: str) -> bytes:
+        ids = self.rules.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    def learn(word: str) -> bytes:
+    def __missing__(self, word: str) -> bytes:
         letters = word.rstrip(".,;:!?")
         if not (letters.isascii() and letters.isalpha()):
-            return whole(word)
-        own = packed([t.id for t in model.tokenize(letters.lower())])
-        stops = word[len(letters):]
-        if stops and stops not in known:
-            known[stops] = whole(stops)
-        return own + known[stops] if stops else own
-
-    def encode(text: str) -> bytes:
+            ids = self.whole(word)
+        elif letters == word:
+            own = self.model.tokenize(word.lower())
+            ids = struct.pack(f"<{len(own)}I", *[token.id for token in own])
+        else:
+            ids = self[letters] + self.whole(word[len(letters):])
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
         if ODD_SPACE.search(text):
-            return whole(text)
-        if len(known) > 2 * CACHED_WORDS:  # common words came early, so the first ones stay
-            for word in list(known)[CACHED_WORDS:]:
-                del known[word]
-        words = text.split()
-        for word in set(words).difference(known):
-            known[word] = learn(word)
-        return b"".join(map(known.__getitem__, words))
+            return self.whole(text)
+        if len(self) > 2 * CACHED_WORDS:  # common words came early, so the first ones stay
+            for word in list(self)[CACHED_WORDS:]:
+                del self[word]
+        return b"".join(map(self.__getitem__, text.split()))
 
-    return encode
+
+@lru_cache(maxsize=1)
+def encoder(tokenizer: str) -> Encoder:
+    """The encoder for the content of a tokenizer file; a worker keeps it for its next task."""
+    return Encoder(tokenizer)
 
 
 def write_ids(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_ID) -> None:
@@ -167,8 +172,8 @@ def write_ids(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_ID)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rules = Tokenizer.from_str(tokenizer)
-        encode, end, first = encoder(rules), np.array([end_id], "<u4").tobytes(), rules.get_vocab_size()
+        words = encoder(tokenizer)
+        end, first = struct.pack("<I", end_id), words.rules.get_vocab_size()
         part, before = TaskContext.get().partitionId(), 0
         ids, parts, counts, held = [], [], [], 0
 
@@ -182,7 +187,7 @@ def write_ids(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_ID)
 
         for batch in batches:
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                own = encode(text.as_py() or "") + end
+                own = words.encode(text.as_py() or "") + end
                 ids.append(doc)
                 parts.append(own)
                 counts.append(len(own) // 4)
@@ -222,11 +227,11 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
                     "ids": pa.array([ids[4 * a:4 * b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())})
 
     found = map_partitions(files.drop("n_ids"), documents, f"part int, doc_id {kind}, start long, ids binary")
-    # One row per written part, however many documents there are.
+    # One row per written part, however many documents there are, so it can go to every task.
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (files.groupBy("part").agg(F.sum("n_ids").alias("n"))
              .select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("earlier")))
-    return found.join(parts, "part").select("doc_id", (F.col("start") + F.col("earlier")).alias("start"), "ids")
+    return found.join(F.broadcast(parts), "part").select("doc_id", (F.col("start") + F.col("earlier")).alias("start"), "ids")
 
 
 def document_ids(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
