@@ -41,6 +41,8 @@ def random_payload(rng):
         text = text[:-1] + ', }'
     elif r < 0.10:
         text = "[1, 2]"
+    elif r < 0.16:
+        text += rng.choice([" xyz", "{}", "}", "]", ',{"a": 1}', ',"a": 1', text, " ", "\n"])
     return text
 
 

@@ -1,7 +1,7 @@
 """Column expressions that decode feed payloads inside the JVM.
 
-Parsing uses ``from_json`` with a corrupt-record column, so malformed JSON (cut messages,
-missing colons, trailing commas, non-object values) is recognised without a Python UDF.
+Parsing uses ``from_json``, and a seal after the payload tells malformed JSON (cut messages,
+missing colons, trailing commas or text, non-object values) without a Python UDF.
 Numbers may arrive as JSON numbers or as strings holding a number; both reach us as text
 and are checked with ``try_cast``.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tickwatch.sources import schemas
 
@@ -32,14 +33,20 @@ FOREX_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,3})?Z\z"
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
+def _seal(payload: Column) -> Column:
+    return F.xxhash64(payload).cast("string")
+
+
 def parse_payload(payload: Column, schema) -> Column:
-    """Struct of the schema's fields as text, plus the corrupt-record column."""
-    return F.from_json(payload, schema, {
-        "mode": "PERMISSIVE",
-        "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN,
-        "allowNonNumericNumbers": "true",
-        "allowSingleQuotes": "false",
-    })
+    """The payload and a seal as an array of two structs, with the schema's fields as text.
+
+    A JSON reader stops at the end of the first value and ignores what follows it.  So the
+    payload is read as the first of two elements, and the second holds a hash of the payload:
+    it is found in its place only if nothing but one value stands before it.
+    """
+    sealed = F.concat(F.lit("["), payload, F.lit(f',{{"{schemas.SEAL}":"'), _seal(payload), F.lit('"}]'))
+    return F.from_json(sealed, ArrayType(schema), {
+        "mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
 
 
 def string_value(value: Column) -> Column:
@@ -53,18 +60,20 @@ def present_value(value: Column) -> Column:
 
 
 def parsed_once(parsed: Column) -> Column:
-    """The parsed struct, produced so that each payload is parsed exactly once.
+    """What was parsed, produced so that each payload is parsed exactly once.
 
     The optimizer inlines a projected expression into every filter and projection that
     uses it, so validity checks pushed toward the scan would parse the payload again (once
-    per use).  Emitting the struct from a one-element ``explode`` makes it a generator
+    per use).  Emitting it from a one-element ``explode`` makes it a generator
     output, which filters cannot be pushed below, so the parse runs once per message.
     """
     return F.explode(F.array(parsed))
 
 
-def is_json_object(parsed: Column) -> Column:
-    return parsed.isNotNull() & parsed[schemas.CORRUPT_COLUMN].isNull()
+def is_json_object(parsed: Column, payload: Column) -> Column:
+    """Whether what ``parse_payload`` gave for ``payload`` is one JSON object and nothing else."""
+    sealed = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[schemas.SEAL] == _seal(payload))
+    return F.coalesce(sealed & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def finite_number(text: Column) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickwatch.functions import decoding as D
 from tickwatch.sources import schemas
@@ -17,6 +18,14 @@ from tickwatch.sources import schemas
 QUOTE_COLUMNS = ["seq", "time", "code", "bid_price", "ask_price"]
 
 
+def _parsed(feed: DataFrame, schema: StructType) -> DataFrame:
+    """Feed rows with the payload's fields as struct ``j``, and whether it is a JSON object."""
+    both = D.parsed_once(D.parse_payload(F.col("payload"), schema))
+    return feed.select("msg_id", "arrival_ts", "payload", both.alias("both")).select(
+        "msg_id", "arrival_ts", "payload", F.get("both", F.lit(0)).alias("j"),
+        D.is_json_object(F.col("both"), F.col("payload")).alias("is_object"))
+
+
 def decode_stock(feed: DataFrame) -> DataFrame:
     """Typed stock quote or reject reason for every feed row.
 
@@ -24,8 +33,7 @@ def decode_stock(feed: DataFrame) -> DataFrame:
     present and non-null; ticker non-empty; quote_time integral; prices finite numbers.
     code is the ticker with one trailing '.NB' removed; prices are scaled from 1/10,000.
     """
-    j = D.parse_payload(F.col("payload"), schemas.STOCK_PAYLOAD)
-    parsed = feed.select("msg_id", "arrival_ts", "payload", D.parsed_once(j).alias("j"))
+    parsed = _parsed(feed, schemas.STOCK_PAYLOAD)
     ticker, qt = D.string_value(F.col("j.ticker")), F.col("j.quote_time")
     bid4, ask4 = F.col("j.bid_price_4d"), F.col("j.ask_price_4d")
     time = D.integral_number(qt)
@@ -40,7 +48,7 @@ def decode_stock(feed: DataFrame) -> DataFrame:
         D.strip_feed_suffix(ticker).alias("code"),
         (bid / D.PRICE_4D_SCALE).alias("bid_price"),
         (ask / D.PRICE_4D_SCALE).alias("ask_price"),
-        D.reason(D.is_json_object(F.col("j")), present, values_ok).alias("reason"),
+        D.reason(F.col("is_object"), present, values_ok).alias("reason"),
     )
 
 
@@ -51,8 +59,7 @@ def decode_forex(feed: DataFrame) -> DataFrame:
     code non-empty; prices finite numbers; time ``YYYY-MM-DDTHH:MM:SS[.f{1,3}]Z`` naming a
     real UTC instant, converted to epoch milliseconds.
     """
-    j = D.parse_payload(F.col("payload"), schemas.FOREX_PAYLOAD)
-    parsed = feed.select("msg_id", "arrival_ts", "payload", D.parsed_once(j).alias("j"))
+    parsed = _parsed(feed, schemas.FOREX_PAYLOAD)
     t, code = F.col("j.time"), D.string_value(F.col("j.code"))
     bid_t, ask_t = F.col("j.bid_price"), F.col("j.ask_price")
     instant = F.when(t.rlike(D.FOREX_TIME_PATTERN), t.try_cast("timestamp"))
@@ -67,7 +74,7 @@ def decode_forex(feed: DataFrame) -> DataFrame:
         code.alias("code"),
         bid.alias("bid_price"),
         ask.alias("ask_price"),
-        D.reason(D.is_json_object(F.col("j")), present, values_ok).alias("reason"),
+        D.reason(F.col("is_object"), present, values_ok).alias("reason"),
     )
 
 

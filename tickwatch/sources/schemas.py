@@ -40,7 +40,8 @@ CHANNELS = T.StructType([
 
 # Payload fields are read as text: a JSON number and a JSON string holding a number both
 # arrive as its text, and the numeric checks happen on the text afterwards.
-CORRUPT_COLUMN = "_corrupt_record"
+# SEAL belongs to the object that decoding appends to each payload.
+SEAL = "_seal"
 
 # Names are variants, so that a number or an object sent for one is told from a string.
 STOCK_PAYLOAD = T.StructType([
@@ -48,7 +49,7 @@ STOCK_PAYLOAD = T.StructType([
     T.StructField("quote_time", T.StringType()),
     T.StructField("bid_price_4d", T.StringType()),
     T.StructField("ask_price_4d", T.StringType()),
-    T.StructField(CORRUPT_COLUMN, T.StringType()),
+    T.StructField(SEAL, T.StringType()),
 ])
 
 FOREX_PAYLOAD = T.StructType([
@@ -56,7 +57,7 @@ FOREX_PAYLOAD = T.StructType([
     T.StructField("code", T.VariantType()),
     T.StructField("bid_price", T.StringType()),
     T.StructField("ask_price", T.StringType()),
-    T.StructField(CORRUPT_COLUMN, T.StringType()),
+    T.StructField(SEAL, T.StringType()),
 ])
 
 # Typed quotes, the common shape both feeds decode into.  seq (the message id) breaks ties
