@@ -9,7 +9,7 @@ from oracle import data_dir
 from tickwatch.jobs import backfill
 from tickwatch.operators import decode, returns
 from tickwatch.plans import common, streams
-from tickwatch.sources import storage
+from tickwatch.sources import schemas, storage, tables
 from tickwatch.streaming import feeds as stream_feeds
 
 
@@ -36,11 +36,33 @@ def test_snapshot_append_keeps_earlier_snapshots(spark):
     a = backfill.baseline_refit_job(spark, folder, fit_time=100, out_dir=out)
     backfill.baseline_refit_job(spark, folder, fit_time=200, out_dir=out)
     backfill.baseline_refit_job(spark, folder, fit_time=200, out_dir=out)
-    table = spark.read.parquet(f"{out}/stock_distributions")
+    table = storage.read_current(spark, f"{out}/stock_distributions")
     assert sorted(r[0] for r in table.select("fit_time").distinct().collect()) == [100, 200]
     assert table.filter(F.col("fit_time") == 200).count() == a.count()
 
 
+def test_refit_without_enough_returns_gives_no_rows(spark, tmp_path):
+    prices = spark.createDataFrame([], schemas.STOCK_PRICES)
+    storage.publish_version(spark, f"{tmp_path}/prices", prices, "none")
+    refit = backfill.baseline_refit_job(spark, "", out_dir=str(tmp_path), prices_dir=f"{tmp_path}/prices")
+    assert refit.collect() == []
+
+
+def test_refits_reach_the_detector_and_can_be_repeated(spark, tmp_path):
+    folder, out = data_dir("sf0.001"), str(tmp_path)
+
+    def state(fit_time):
+        found = backfill.refit_and_detect_job(spark, folder, out, fit_time)
+        table = storage.read_current(spark, f"{out}/stock_distributions")
+        return sorted(map(str, found.collect())), sorted(map(str, table.collect()))
+
+    first, later = state(1_743_206_400), state(1_743_292_800)
+    assert state(1_743_292_800) == later
+    assert len(later[1]) > len(first[1]) > tables.snapshots(spark, folder).count()
+    assert any("baseline_time=1743292800" in row for row in later[0])
+    assert set(first[1]) < set(later[1])
+
+
 def test_pair_baselines_switch_versions(spark):
     out = tempfile.mkdtemp(prefix="pairs-")
     folder = data_dir("sf0.001")

@@ -102,16 +102,14 @@ def test_continuous_returns_carry_state_across_restart(spark, tmp_path):
     second = [_msg(4, "A", 11_000, 120, 122, 11), _msg(5, "A", 1500, 90, 92, 12),
               _msg(6, "B", 12_000, 0, 0, 12), _msg(4, "A", 11_000, 120, 122, 11),
               _msg(7, "B", 13_000, 60, 62, 13)]
-    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    landing, job = tmp_path / "landing", continuous.ContinuousJob(str(tmp_path / "out"))
     for idx, batch in enumerate([first, second]):
         spark.createDataFrame(batch, FEED_DDL).coalesce(1).write.mode("append").parquet(str(landing))
         source = spark.readStream.schema(schemas.FEED).parquet(str(landing))
-        continuous.start(spark, source, out, available_now=True).awaitTermination()
+        job.start(source, available_now=True).awaitTermination()
         time.sleep(0.1)
-    rets = {r["seq"]: r for r in continuous.read_output(
-        spark, out, "continuous_returns", continuous.RETURNS_SCHEMA).collect()}
-    late = {r["seq"] for r in continuous.read_output(
-        spark, out, "late_quotes", continuous.LATE_SCHEMA).collect()}
+    rets = {r["seq"]: r for r in job.stored(spark, continuous.RETURNS).collect()}
+    late = {r["seq"] for r in job.stored(spark, continuous.LATE).collect()}
     assert late == {5}
     assert sorted(rets) == [2, 4, 6]
     assert rets[4]["lagged_price"] == pytest.approx(0.0111)

@@ -55,11 +55,18 @@ CASES = [
     ("plans.dashboard", "distinct_industries", "industry"),
     ("jobs.backfill", "stock_anomaly_backfill", "seq"),
     ("jobs.backfill", "forex_anomaly_backfill", "seq"),
+    ("jobs.backfill", "refit_and_detect_job", "feed,seq"),
+    ("plans.bars", "price_bars", "code,bar_start"),
+    ("plans.bars", "idiosyncratic_moves", "code,bar_start"),
     ("plans.streams", "forex_stream_job", "seq"),
     ("plans.streams", "forex_stream_prices", "seq"),
     ("plans.streams", "stock_stream_job", "seq"),
     ("plans.streams", "stock_stream_prices", "seq"),
     ("plans.streams", "stream_symbol_rollup", "code"),
+    ("plans.streams", "stream_continuous_returns", "seq"),
+    ("plans.streams", "stream_late_quotes", "seq"),
+    ("plans.streams", "stream_move_alerts", "seq"),
+    ("plans.streams", "alert_backtest", "seq"),
 ]
 
 

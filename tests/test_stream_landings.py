@@ -9,7 +9,7 @@ import json
 import pytest
 
 from tickwatch.sources import schemas
-from tickwatch.streaming import feeds, rollups
+from tickwatch.streaming import continuous, feeds, rollups
 
 START = dt.datetime(2025, 3, 18, 15, 0, 0)
 SNAPSHOTS = "fit_time bigint, code string, mean double, stdev double"
@@ -86,3 +86,26 @@ def test_a_bucket_that_loses_its_anomalies_is_emptied(spark, landing):
     job.start(spark, available_now=True).awaitTermination()
     assert feeds.stored(spark, job.anomalies_path, schemas.ANOMALIES).isEmpty()
     assert totals.current(spark).isEmpty()
+
+
+def test_alerts_are_the_same_for_one_landing_many_and_a_replay(spark, landing):
+    folder, land = landing
+    tables = (continuous.RETURNS, continuous.LATE, continuous.MOVES, continuous.ALERTS)
+
+    def run(out):
+        job = continuous.ContinuousJob(f"{folder}/{out}", folder)
+        job.start(feeds.feed_stream(spark, folder, "stock_feed"), available_now=True).awaitTermination()
+        return job
+
+    def found(job):
+        return [sorted(map(tuple, job.stored(spark, name).collect())) for name in tables]
+
+    late = message(0, 20, 900)  # older than the quotes of an earlier bucket
+    for rows in (FIRST, SPLIT_BUCKET, [LATE_AND_COPIES[0], *LATE_AND_COPIES[3:], late]):
+        land(rows)
+        live = run("live")
+    before = found(live)
+    assert [r[0] for r in before[0]] == [2, 3, 4, 5, 6] and [r[0] for r in before[1]] == [0]
+    assert [(r[0], r[3], r[4], round(r[5], 6)) for r in before[3]] == [(6, "up", 1_742_310_000_004, 150.0)]
+    live.process_batch(spark.createDataFrame(SPLIT_BUCKET, schemas.FEED), 1)
+    assert found(live) == before == found(run("once"))

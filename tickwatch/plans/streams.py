@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwatch.functions import prices as P
+from tickwatch.functions import timecols as TC
 from tickwatch.operators import decode as DEC
 from tickwatch.operators import returns as R
 from tickwatch.plans import common as C
 from tickwatch.session import run_dir
 from tickwatch.sources import schemas
+from tickwatch.streaming import continuous as CONT
 from tickwatch.streaming import feeds as SF
 from tickwatch.streaming import rollups as SR
 
@@ -99,10 +102,51 @@ def stream_symbol_rollup(spark: SparkSession, data_dir: str, out_dir: str | None
     return totals.current(spark)
 
 
+def _run_continuous(spark: SparkSession, data_dir: str, out_dir: str | None,
+                    alerts: bool = True) -> CONT.ContinuousJob:
+    job = CONT.ContinuousJob(out_dir or run_dir(spark, "continuous"), data_dir if alerts else None)
+    job.start(SF.feed_stream(spark, data_dir, "stock_feed"), available_now=True).awaitTermination()
+    return job
+
+
+def stream_continuous_returns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Returns that carry each symbol's last price across micro-batches."""
+    return _run_continuous(spark, data_dir, out_dir, alerts=False).stored(spark, CONT.RETURNS)
+
+
+def stream_late_quotes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quotes that came after a newer quote of their symbol and were not differenced."""
+    return _run_continuous(spark, data_dir, out_dir, alerts=False).stored(spark, CONT.LATE)
+
+
 def stream_anomaly_bursts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bursts emitted by the stream once event time has passed them."""
-    job = _run(spark, "stock", data_dir, out_dir)
-    return SR.closed_bursts(SF.stored(spark, job.anomalies_path, schemas.ANOMALIES))
+    """Bursts of abnormal continuous returns, once event time has passed them."""
+    return SR.closed_bursts(_run_continuous(spark, data_dir, out_dir).stored(spark, CONT.MOVES))
+
+
+def stream_move_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """An alert at the second abnormal move of a symbol in one direction, with company details."""
+    alerts = _run_continuous(spark, data_dir, out_dir).stored(spark, CONT.ALERTS)
+    companies = C.company_directory(spark, data_dir).select(
+        F.col("symbol").alias("code"), F.col("name").alias("company_name"), "industry")
+    return alerts.drop("first_price", "alert_price").join(companies, "code", "left").select(
+        "seq", "time", "code", "direction", "start_time", "change_so_far", "batch_start", "company_name", "industry")
+
+
+def alert_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How much of a day's move lay before each alert, and how much after it.
+
+    The day is that of the exchange.  Its last quote counts wherever it arrived, also late.
+    """
+    alerts = _run_continuous(spark, data_dir, out_dir).stored(spark, CONT.ALERTS).withColumn(
+        "day", TC.local_date(F.col("time")))
+    quotes = R.mid_and_spread(DEC.valid_rows(C.decoded_stock(spark, data_dir)))
+    last = (quotes.groupBy("code", TC.local_date(F.col("time")).alias("day"))
+            .agg(F.max(F.struct("time", "seq", "mid_price")).alias("last")))
+    first, alert, end = F.col("first_price"), F.col("alert_price"), F.coalesce("last.mid_price", "alert_price")
+    return alerts.join(last, ["code", "day"], "left").select(
+        "seq", "time", "code", "direction", "first_price", "alert_price", end.alias("last_price"),
+        P.percent_change(alert, first).alias("before_change"), P.percent_change(end, alert).alias("after_change"))
 
 
 _BATCH = "epoch_us(arrival_ts) // 10000000 * 10000"
@@ -192,3 +236,61 @@ STREAM_SYMBOL_ROLLUP_SQL = C.with_sql(
         FROM stream_anomalies
         WHERE time > {C.SINCE_MS} AND num_of_std_away > {C.INTENSITY}
         GROUP BY code""")
+
+# Quotes with the newest (time, seq) of their code in earlier buckets, which makes them late.
+_CONTINUOUS = C.STOCK_DECODED_SQL + f""",
+placed AS (SELECT *, (bid_price + ask_price) / 2 AS mid_price, {_BATCH} AS batch_start,
+                  CAST(time AS HUGEINT) * 10000000000000 + seq AS place FROM stock_quotes),
+tops AS (SELECT code, batch_start, max(place) AS top FROM placed GROUP BY ALL),
+before AS (SELECT code, batch_start, max(top) OVER (PARTITION BY code ORDER BY batch_start
+                                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+           FROM tops),
+marked AS (SELECT p.*, coalesce(place <= newest, false) AS late FROM placed p JOIN before USING (code, batch_start)),
+continuous AS (
+  SELECT seq, time, code, mid_price, lagged_price, (mid_price - lagged_price) / lagged_price * 100 AS percent_change,
+         batch_start
+  FROM (SELECT *, lag(mid_price) OVER (PARTITION BY code ORDER BY time, seq) AS lagged_price FROM marked WHERE NOT late)
+  WHERE lagged_price <> 0)
+"""
+
+STREAM_CONTINUOUS_RETURNS_SQL = C.with_sql(_CONTINUOUS, "SELECT * EXCLUDE (batch_start) FROM continuous")
+
+STREAM_LATE_QUOTES_SQL = C.with_sql(_CONTINUOUS, "SELECT seq, time, code, arrival_ts FROM marked WHERE late")
+
+# An alert is the second member of a chain of anomalies: numbered from where a longer gap ended.
+_ALERTS = _CONTINUOUS + "," + C.COMPANY_DIRECTORY_SQL + f""",
+snaps AS (
+  SELECT fit_time, code, mean, stdev FROM (
+    SELECT *, row_number() OVER (PARTITION BY code, fit_time ORDER BY stdev DESC NULLS LAST,
+                                 mean DESC NULLS LAST) AS rn
+    FROM stock_distributions) WHERE rn = 1),
+moves AS (
+  SELECT r.*, CASE WHEN percent_change > 0 THEN 'up' ELSE 'down' END AS direction
+  FROM continuous r ASOF JOIN snaps s ON r.code = s.code AND r.batch_start >= s.fit_time * 1000
+  WHERE (percent_change < mean - 3 * stdev OR percent_change > mean + 3 * stdev) AND percent_change <> 0),
+chains AS (
+  SELECT *, sum(begins) OVER (PARTITION BY code, direction ORDER BY time, seq) AS chain
+  FROM (SELECT *, CASE WHEN time - lag(time) OVER (PARTITION BY code, direction ORDER BY time, seq) <= {CONT.GAP_MS}
+                       THEN 0 ELSE 1 END AS begins FROM moves)),
+alerts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER w AS n, first_value(time) OVER w AS start_time, sum(percent_change) OVER w AS change_so_far,
+           first_value(lagged_price) OVER w AS first_price
+    FROM chains WINDOW w AS (PARTITION BY code, direction, chain ORDER BY time, seq)) WHERE n = 2)
+"""
+
+STREAM_MOVE_ALERTS_SQL = C.with_sql(
+    _ALERTS,
+    """SELECT seq, time, code, direction, start_time, change_so_far, batch_start, name AS company_name, industry
+       FROM alerts LEFT JOIN company_directory ON symbol = code""")
+
+ALERT_BACKTEST_SQL = C.with_sql(
+    _ALERTS,
+    """, days AS (
+         SELECT code, CAST(timezone('America/New_York', make_timestamptz(time * 1000)) AS DATE) AS day,
+                arg_max(mid_price, place) AS last_price FROM placed GROUP BY ALL)
+       SELECT seq, time, a.code, direction, first_price, mid_price AS alert_price, last_price,
+              (mid_price - first_price) / first_price * 100 AS before_change,
+              (last_price - mid_price) / nullif(mid_price, 0) * 100 AS after_change
+       FROM alerts a JOIN days d ON a.code = d.code
+            AND d.day = CAST(timezone('America/New_York', make_timestamptz(time * 1000)) AS DATE)""")

@@ -6,6 +6,15 @@ changed upstream column type fail loudly at the scan instead of deep inside a jo
 
 from pyspark.sql import types as T
 
+TYPES = {"bigint": T.LongType(), "double": T.DoubleType(), "string": T.StringType(), "timestamp": T.TimestampType()}
+
+
+def columns(text: str) -> T.StructType:
+    """The schema for a list such as ``"seq bigint, code string"``, also without a session."""
+    pairs = [column.split() for column in text.split(", ")]
+    return T.StructType([T.StructField(name, TYPES[kind]) for name, kind in pairs])
+
+
 # Raw topic messages as landed: one row per delivered message (re-landed copies included).
 FEED = T.StructType([
     T.StructField("msg_id", T.LongType(), False),

@@ -87,6 +87,12 @@ def publish_version(spark: SparkSession, root: str, df: DataFrame, label: str,
     return version
 
 
+def is_published(spark: SparkSession, root: str) -> bool:
+    """Whether the table at ``root`` has a published version."""
+    fs, pointers, _ = filesystem(spark, f"{root}/pointers")
+    return fs.exists(pointers) and len(fs.listStatus(pointers)) > 0
+
+
 def read_current(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
     """Read the newest published version of the table at ``root``.
 

@@ -73,17 +73,19 @@ def kafka_feed_stream(spark: SparkSession, servers: str, topic: str,
         F.col("timestamp").alias("arrival_ts"))
 
 
-def _in_hours(df: DataFrame) -> DataFrame:
+def in_hours(df: DataFrame) -> DataFrame:
+    """Add the arrival hour of each row's bucket."""
     hour = F.floor(F.col("batch_start") / HOUR_MS).cast("bigint")
     return df.withColumn("arrival_hour", hour)
 
 
-def _append(df: DataFrame, path: str) -> None:
+def append(df: DataFrame, path: str) -> None:
+    """Add rows to a table kept by arrival hour."""
     (df.hint("rebalance", "arrival_hour").write.mode("append")
      .partitionBy("arrival_hour").parquet(path))
 
 
-def _read(spark: SparkSession, path: str, schema: StructType, hours: list[int] | None) -> DataFrame:
+def read(spark: SparkSession, path: str, schema: StructType, hours: list[int] | None = None) -> DataFrame:
     """A table kept by arrival hour; with ``hours``, only their folders are listed."""
     if "arrival_hour" not in schema.fieldNames():
         schema = StructType([*schema.fields, StructField("arrival_hour", LongType())])
@@ -101,18 +103,24 @@ def replace_buckets(rows: DataFrame, buckets: DataFrame, path: str, version: str
     Both have ``batch_start``.  The list of buckets is written last, so readers see each
     bucket as its newest finished version left it, also where that has no rows.
     """
-    _append(_in_hours(rows.withColumn("version", F.lit(version))), path)
-    _append(_in_hours(buckets.select("batch_start", F.lit(version).alias("version"))),
+    append(in_hours(rows.withColumn("version", F.lit(version))), path)
+    append(in_hours(buckets.select("batch_start", F.lit(version).alias("version"))),
             f"{path}-buckets")
 
 
+def with_bucket(schema: StructType) -> StructType:
+    """The schema with ``batch_start``, which every table kept by bucket has."""
+    own = StructType(list(schema.fields))
+    return own if "batch_start" in own.fieldNames() else own.add("batch_start", LongType())
+
+
 def stored(spark: SparkSession, path: str, schema: StructType,
            hours: list[int] | None = None) -> DataFrame:
     """Current rows of a table written by ``replace_buckets``; empty if there is none yet."""
-    key = StructType().add("batch_start", LongType()).add("version", StringType())
-    newest = (_read(spark, f"{path}-buckets", key, hours)
+    key = with_bucket(StructType()).add("version", StringType())
+    newest = (read(spark, f"{path}-buckets", key, hours)
               .groupBy("batch_start").agg(F.max("version").alias("version")))
-    rows = _read(spark, path, StructType([*schema.fields, *key.fields]), hours)
+    rows = read(spark, path, with_bucket(schema).add("version", StringType()), hours)
     return (rows.join(newest, ["batch_start", "version"], "left_semi")
             .select(*schema.fieldNames()))
 
@@ -170,9 +178,9 @@ class FeedJob:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch's messages, then the results of every bucket they fall in."""
         spark = batch.sparkSession
-        version = f"{batch_id:012d}-{time.time_ns():020d}"
+        version = f"{time.time_ns():020d}-{batch_id}"
         decode = DEC.decode_forex if self.forex else DEC.decode_stock
-        landed = _in_hours(decode(batch).withColumns({
+        landed = in_hours(decode(batch).withColumns({
             "payload": F.when(F.col("reason").isNotNull(), F.col("payload")),
             "batch_start": F.coalesce(arrival_bucket(F.col("arrival_ts")), F.lit(NO_ARRIVAL)),
         })).persist()
@@ -180,9 +188,9 @@ class FeedJob:
             hours = [r[0] for r in landed.select("arrival_hour").distinct().collect()]
             if not hours:
                 return
-            _append(landed, self.messages_path)
+            append(landed, self.messages_path)
             buckets = landed.select("batch_start").distinct()
-            whole = _read(spark, self.messages_path, landed.schema, hours).join(
+            whole = read(spark, self.messages_path, landed.schema, hours).join(
                 buckets, "batch_start", "left_semi")
             self._store_results(whole, buckets, version)
             if self.after_batch:
