@@ -177,3 +177,17 @@ def test_repeated_rows_are_mixed_one_by_one(docs):
     for r in mixing.source_targets(sizes).collect():
         mixed = mixing.mixed_documents(rows).where(f"source = '{r.source}'")
         assert abs(sum(len(x.text.split()) for x in mixed.collect()) - r.target) <= 10
+
+
+def test_pipeline_keeps_all_columns_and_without_labels_all_documents(docs, spark, tmp_path):
+    draw = random.Random(9)
+    rows = docs([(k, words(draw, 40)) for k in range(30)])
+    for name in ("score", "_row", "row", "doc", "_key", "_size", "_nth", "_times", "label", "component_id", "place"):
+        rows = rows.withColumn(name, rows["doc_id"] * 7)
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, words(draw, 30))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    table = rows
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        table = stage(spark, table, str(tmp_path))
+        assert table.columns == rows.columns, name
+    assert sorted(map(str, table.collect())) == sorted(map(str, rows.collect()))

@@ -144,7 +144,8 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     repeated: rows are known by a hash of id and text, and rows of one hash by their order.
     """
     key = F.xxhash64("doc_id", "text")
-    sized = docs.withColumn("_key", key).withColumn("_size", word_count(F.col("text"))).where("_size > 0")
+    sized = docs.select(F.struct("*").alias("row"), "source", key.alias("_key"),
+                        word_count(F.col("text")).alias("_size")).where("_size > 0")
     mixed = mix(sized.select(F.col("_key").alias("doc_id"), "source", F.col("_size").alias("size")))
     times = (mixed.groupBy(F.col("doc_id").alias("_key"))
              .agg(F.sort_array(F.collect_list(F.struct("source", "size", F.expr("cast(taken div size as int)").alias("times"))))
@@ -152,8 +153,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     same = Window.partitionBy("_key").orderBy("source", "_size")
     taken = F.get("_times", F.col("_nth") - 1)["times"]
     return (sized.withColumn("_nth", F.row_number().over(same)).join(times, "_key").where(taken > 0)
-            .select(*(f"`{c}`" for c in docs.columns), F.explode(F.sequence(F.lit(1), taken)).alias("_copy"))
-            .drop("_copy"))
+            .select("row", F.explode(F.sequence(F.lit(1), taken))).select("row.*"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
