@@ -16,10 +16,15 @@ from tickwatch.session import run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not, by a model of the labelled ones."""
+    """Drop documents that are more likely toxic than not, by a model of the labelled ones.
+
+    Labels that do not tell toxic texts from others leave all documents in place.
+    """
     labels = table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
     model = toxicity.fit(toxicity.labelled_sample(docs, labels, 12_000))
-    return toxicity.score(docs, model).where("score < 0.5").select(*docs.columns)
+    if not model.weights:
+        return docs
+    return toxicity.score(docs.select(F.struct("*").alias("row"), "text"), model).where("score < 0.5").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -27,14 +32,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Ids can be null or repeated, so rows get a key of their own, which is stored with them.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed")
-    groups = ngram_join.similar_text_groups(rows.select(F.col("_row").alias("doc_id"), "text"), words=5, same=80, of=100)
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("_row")), "keyed")
+    groups = ngram_join.similar_text_groups(rows.select(F.col("_row").alias("doc_id"), "doc.text"), words=5, same=80, of=100)
     groups = stored(groups.select(F.col("doc_id").alias("_row"), "component_id"), "row-groups")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row")
+    order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", F.xxhash64("doc.text"), "_row")
     first = (rows.select("_row", order.alias("place")).join(groups, "_row")
              .groupBy("component_id").agg(F.min("place").alias("place")).select("place._row"))
     copies = groups.select("_row").join(first, "_row", "left_anti")
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    return rows.join(copies, "_row", "left_anti").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
