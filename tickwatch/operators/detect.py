@@ -19,8 +19,7 @@ BURST_BUCKET_MS = 3_600_000
 def attach_bands(returns: DataFrame, bands: DataFrame) -> DataFrame:
     """Left-join each return to its code's band; codes without a baseline get NULLs.
 
-    Bands hold one row per code, so they are broadcast after a size check and the returns
-    are not shuffled.
+    Bands hold one row per code, so Spark broadcasts them while they are small.
     """
     b = (bands.select("code", "upper_limit", "lower_limit", "stdev", "mean"))
     return returns.join(b, "code", "left")
@@ -40,18 +39,13 @@ def flag_outside(rows: DataFrame, k: float = P.DEFAULT_K, centered: bool = False
 
 
 def detect(returns: DataFrame, baselines: DataFrame, k: float = P.DEFAULT_K,
-           centered: bool = False, check_broadcast: bool = True) -> DataFrame:
+           centered: bool = False) -> DataFrame:
     """Anomalies of ``returns`` against one baseline row per code (mean, stdev).
 
-    Baselines read from a stored table are counted and broadcast when small.  Baselines
-    derived in the same query (``check_broadcast=False``) are not counted, since that
-    would run their whole lineage twice; AQE then sizes them at run time and broadcasts
-    them, or splits skewed partitions of a shuffle join.
+    Spark broadcasts the baselines when they are small, and otherwise splits skewed
+    partitions of a shuffle join at run time.
     """
-    b = baselines.select("code", "mean", "stdev")
-    if check_broadcast:
-        b = (b)
-    joined = returns.join(b, "code", "inner")
+    joined = returns.join(baselines.select("code", "mean", "stdev"), "code", "inner")
     return flag_outside(joined, k, centered).select(*ANOMALY_COLUMNS)
 
 
