@@ -56,6 +56,8 @@ CASES = [
     ("jobs.backfill", "stock_anomaly_backfill", "seq"),
     ("jobs.backfill", "forex_anomaly_backfill", "seq"),
     ("jobs.backfill", "refit_and_detect_job", "feed,seq"),
+    ("jobs.dashboard", "dashboard_refresh_job", "seq"),
+    ("plans.subscriptions", "watchlist_silences", "symbol,day"),
     ("plans.bars", "price_bars", "code,bar_start"),
     ("plans.bars", "idiosyncratic_moves", "code,bar_start"),
     ("plans.streams", "forex_stream_job", "seq"),

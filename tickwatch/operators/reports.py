@@ -97,6 +97,13 @@ def anomaly_flags(anomalies: DataFrame, ticker: str | None = None) -> DataFrame:
                     F.col("percent_change").alias("text")))
 
 
+def annotated_charts(prices: DataFrame, anomalies: DataFrame, codes: DataFrame) -> DataFrame:
+    """Every price of the given codes, with title and text where the point is an anomaly."""
+    flags = anomaly_flags(anomalies.join(codes, "code", "left_semi")).select("seq", "title", "text")
+    return (prices.join(codes, "code", "left_semi").join(flags, "seq", "left")
+            .select("seq", "time", "code", F.col("ask_price").alias("price"), "title", "text"))
+
+
 def price_series(prices: DataFrame, ticker: str | None = None, price_col: str = "ask_price",
                  bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """One symbol's stored series in (time, seq) order, numbered from 1.

@@ -108,17 +108,17 @@ def publish_keyed(messages: DataFrame, target: str, partitions: int | None = Non
                   fmt: str = "json", options: dict[str, str] | None = None) -> None:
     """Write (key, value) messages keyed by ``key``, like a keyed topic.
 
-    For a folder (``fmt`` json or parquet) messages are hash-partitioned by key and kept in
-    seq order within a partition, so one key's messages stay together and ordered, as a
-    topic partition keeps them.  With ``fmt="kafka"`` the rows go to the topic named in
+    For a folder (``fmt`` json or parquet) the files follow each other by key and seq.  A key
+    with many messages spans several neighbouring files, written by as many tasks, and stays
+    in order across them.  ``partitions`` defaults to the session's shuffle partitions.  With ``fmt="kafka"`` the rows go to the topic named in
     ``options`` (requires the Kafka connector on the classpath).
     """
     if fmt == "kafka":
         (messages.select("key", "value").write.format("kafka").options(**(options or {}))
          .save())
         return
-    n = partitions or messages.sparkSession.sparkContext.defaultParallelism
-    (messages.repartition(n, "key").sortWithinPartitions("key", "seq")
+    ranges = [partitions] if partitions else []
+    (messages.repartitionByRange(*ranges, "key", "seq").sortWithinPartitions("key", "seq")
      .write.mode("overwrite").options(**(options or {})).format(fmt).save(target))
 
 
