@@ -69,6 +69,8 @@ CASES = [
     ("plans.streams", "stream_late_quotes", "seq"),
     ("plans.streams", "stream_move_alerts", "seq"),
     ("plans.streams", "alert_backtest", "seq"),
+    ("plans.streams", "fall_warnings", "code,day"),
+    ("plans.streams", "stream_correction_job", "seq"),
 ]
 
 

@@ -19,7 +19,7 @@ def idiosyncratic_moves(spark: SparkSession, data_dir: str, k: float = 3.0) -> D
     return BAR.outside_market(BAR.market_moves(price_bars(spark, data_dir)), k)
 
 
-_BARS = C.STOCK_DECODED_SQL + f""",
+BARS_SQL = f"""
 bars AS (
   SELECT code, time // {BAR.BAR_MS} * {BAR.BAR_MS} AS bar_start,
          arg_min(mid, (time, seq)) AS open, max(mid) AS high, min(mid) AS low,
@@ -27,10 +27,10 @@ bars AS (
   FROM (SELECT *, (bid_price + ask_price) / 2 AS mid FROM stock_quotes) WHERE mid > 0 GROUP BY ALL)
 """
 
-PRICE_BARS_SQL = C.with_sql(_BARS, "SELECT * FROM bars")
+PRICE_BARS_SQL = C.with_sql(C.STOCK_DECODED_SQL + "," + BARS_SQL, "SELECT * FROM bars")
 
 IDIOSYNCRATIC_MOVES_SQL = C.with_sql(
-    _BARS,
+    C.STOCK_DECODED_SQL + "," + BARS_SQL,
     """, changes AS (
          SELECT code, bar_start, (close - old) / old * 100 AS percent_change
          FROM (SELECT *, lag(close) OVER (PARTITION BY code ORDER BY bar_start) AS old FROM bars) WHERE old IS NOT NULL),

@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from tickwatch.functions import prices as P
 from tickwatch.functions import timecols as TC
 from tickwatch.operators import decode as DEC
+from tickwatch.operators import falls as FALL
 from tickwatch.operators import returns as R
+from tickwatch.plans import bars as BARS
 from tickwatch.plans import common as C
 from tickwatch.session import run_dir
 from tickwatch.sources import schemas
 from tickwatch.streaming import continuous as CONT
+from tickwatch.streaming import corrections as CORR
 from tickwatch.streaming import feeds as SF
 from tickwatch.streaming import rollups as SR
 
@@ -149,6 +152,18 @@ def alert_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         P.percent_change(alert, first).alias("before_change"), P.percent_change(end, alert).alias("after_change"))
 
 
+def fall_warnings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each stock's deepest fall of every day, and the alert that came before its bottom, if any."""
+    alerts = _run_continuous(spark, data_dir, out_dir).stored(spark, CONT.ALERTS)
+    return FALL.with_warnings(FALL.deepest_falls(BARS.price_bars(spark, data_dir)), alerts)
+
+
+def stream_correction_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Nightly: correct the anomalies that the live stream stored, and return the log of changes."""
+    job = _run(spark, "stock", data_dir, out_dir)
+    return CORR.correct(spark, job.anomalies_path, CORR.true_anomalies(spark, data_dir, job.k))
+
+
 _BATCH = "epoch_us(arrival_ts) // 10000000 * 10000"
 
 _STREAM_RETURNS = C.STOCK_DECODED_SQL + f""",
@@ -224,6 +239,22 @@ BATCH_EDGE_LOSSES_SQL = C.with_sql(
        WHERE NOT EXISTS (SELECT 1 FROM stream_prices p
                          WHERE p.seq = r.seq AND p.lagged_price = r.lagged_price)""")
 
+STREAM_CORRECTION_JOB_SQL = C.with_sql(
+    C.STOCK_RETURNS_SQL + "," + _STREAM_RETURNS.replace(C.STOCK_DECODED_SQL + ",", ""),
+    f""", judged AS (
+         SELECT 'new' AS side, r.seq, r.time, r.code, percent_change, {_BATCH} AS batch_start
+         FROM stock_returns r JOIN stock_quotes q ON r.seq = q.seq
+         UNION ALL SELECT 'old', seq, time, code, percent_change, batch_start FROM stream_prices),
+       found AS (
+         SELECT j.*, abs(percent_change) / nullif(stdev, 0) AS score
+         FROM judged j ASOF JOIN stream_snaps s ON j.code = s.code AND j.batch_start >= s.fit_time * 1000
+         WHERE percent_change < mean - 3 * stdev OR percent_change > mean + 3 * stdev)
+       SELECT seq, coalesce(n.time, o.time) AS time, coalesce(n.code, o.code) AS code,
+              CASE WHEN o.code IS NULL THEN 'insert' WHEN n.code IS NULL THEN 'delete' ELSE 'update' END AS change,
+              n.percent_change, n.score AS num_of_std_away, o.percent_change AS old_percent_change
+       FROM (SELECT * FROM found WHERE side = 'new') n FULL JOIN (SELECT * FROM found WHERE side = 'old') o USING (seq)
+       WHERE n.percent_change IS DISTINCT FROM o.percent_change""")
+
 STREAM_SYMBOL_ROLLUP_SQL = C.with_sql(
     STOCK_STREAM_JOB_SQL.replace("WITH ", "", 1).split("\n       SELECT seq, time, code, percent_change,")[0]
     + """, stream_anomalies AS (
@@ -294,3 +325,19 @@ ALERT_BACKTEST_SQL = C.with_sql(
               (last_price - mid_price) / nullif(mid_price, 0) * 100 AS after_change
        FROM alerts a JOIN days d ON a.code = d.code
             AND d.day = CAST(timezone('America/New_York', make_timestamptz(time * 1000)) AS DATE)""")
+
+# Every pair of bars of a code and day, and every alert of the code.
+FALL_WARNINGS_SQL = C.with_sql(
+    _ALERTS + "," + BARS.BARS_SQL,
+    """, closes AS (SELECT code, bar_start, close,
+                           CAST(timezone('America/New_York', make_timestamptz(bar_start * 1000)) AS DATE) AS day FROM bars),
+       falls AS (
+         SELECT code, day, a.bar_start AS peak_time, a.close AS peak_price, b.bar_start AS trough_time,
+                b.close AS trough_price, (b.close - a.close) / a.close * 100 AS fall_percent
+         FROM closes a JOIN closes b USING (code, day) WHERE a.bar_start < b.bar_start AND b.close < a.close
+         QUALIFY row_number() OVER (PARTITION BY code, day ORDER BY fall_percent, trough_time, peak_time DESC) = 1)
+       SELECT f.*, w.seq AS alert_seq, w.mid_price AS alert_price,
+              (trough_price - w.mid_price) / nullif(w.mid_price, 0) * 100 AS loss_after_alert
+       FROM falls f LEFT JOIN alerts w ON f.code = w.code AND direction = 'down' AND w.time >= peak_time + 300000
+                                       AND w.batch_start < trough_time + 300000
+       QUALIFY row_number() OVER (PARTITION BY f.code, day ORDER BY w.time NULLS LAST, w.seq) = 1""")
