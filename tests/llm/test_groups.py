@@ -55,6 +55,31 @@ def test_text_groups_equal_brute_force(docs, monkeypatch, rows_per_region):
     assert len(set(want.values())) < len(want)
 
 
+def test_large_groups_of_drifting_copies_equal_brute_force(docs, monkeypatch):
+    monkeypatch.setattr(ngram_join, "REGION_ROWS", 24)
+    draw, rows = random.Random(12), []
+    for group in range(2):
+        text = ["w%d" % draw.randrange(5000) for _ in range(70)]
+        for k in range(300):
+            text = list(text)
+            text[draw.randrange(70)] = "x%d" % draw.randrange(5000)
+            rows.append((1000 * group + k, " ".join(text)))
+    draw.shuffle(rows)
+    sets = {i: set(shingle_set(t, 4).tolist()) for i, t in rows}
+    linked = [(a, b) for a, b in itertools.combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    got = ngram_join.similar_text_groups(docs(rows), 4, 85, 100).collect()
+    assert {r.doc_id: r.component_id for r in got} == grouped(sets, linked)
+
+
+@pytest.mark.parametrize("bridge,closed", [(False, set()), (True, {2, 3, 4})])
+def test_documents_are_closed_only_when_connected_to_those_closed_before(spark, bridge, closed):
+    """Document 1 was closed before and is no pivot; 2 is the main pivot of its region."""
+    cells = [(7, 1, True, 4, False), (7, 2, False, 2, True), (7, 3, False, 2, True), (7, 4, False, 4, True),
+             (7, 4, False, 2, True), (7, 5, True, 2, bridge)]
+    rows = spark.createDataFrame(cells, "region long, doc_id long, closed boolean, pivot long, linked boolean")
+    assert {r.doc_id for r in ngram_join._closed_documents(rows).collect()} == closed | ({5} if bridge else set())
+
+
 def test_bucket_counts_keep_linked_sets_and_part_unrelated_ones():
     draw = np.random.default_rng(8)
     numbers = lambda n: draw.integers(0, 1 << 63, n, dtype=np.uint64)

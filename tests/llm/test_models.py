@@ -56,6 +56,29 @@ def test_blocks_of_broken_pages():
     assert blocks(None) == blocks("") == blocks("<div") [:0] == []
 
 
+def test_long_pages_are_classified_like_short_ones_in_bounded_batches(monkeypatch):
+    draw = np.random.default_rng(6)
+    net = html_extract.train([], [], 0)
+    pages = [draw.random((n, html_extract.INPUT), np.float32) for n in (3, 0, 20_000, 1, 700, 40)]
+    stacked, stack = [], html_extract._stack
+
+    def watched(own):
+        stacked.append(len(own) * max(map(len, own)))
+        return stack(own)
+
+    monkeypatch.setattr(html_extract, "_stack", watched)
+    together = html_extract.classify(pages, net)
+    assert max(stacked) == 20_000 and sorted(stacked)[-2] <= html_extract.BLOCKS_AT_ONCE
+    for page, chance in zip(pages, together):
+        assert np.allclose(chance, html_extract.classify([page], net)[0], atol=1e-5) and len(chance) == len(page)
+
+
+def test_every_repeated_triple_of_words_counts():
+    words = [f"w{k}" for k in range(12)]
+    assert quality.measures(" ".join(words))[-1] == quality.measures("a b")[-1] == 0
+    assert quality.measures(" ".join([*words, *words[1:4]]))[-1] == pytest.approx(1 / 13)
+
+
 def test_pages_in_unseen_layouts(spark):
     draw = random.Random(8)
     body = lambda text: f"<html><body><nav><a href=/>Home</a></nav><article><h1>{text}</h1><p>{text}</p></article><footer>x</footer>"

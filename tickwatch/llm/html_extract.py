@@ -26,6 +26,8 @@ from tickwatch.session import ship_package
 PATH_SIZE, WORD_SIZE, HIDDEN = 256, 32, 24
 INPUT = 2 * PATH_SIZE + WORD_SIZE + 5
 BATCH = 32
+# Blocks, padding included, that are classified at once; a longer page is classified alone.
+BLOCKS_AT_ONCE = 4096
 
 #: Names that layouts use for the parts of a page; the first list is the article's.
 ARTICLE = ["<article>", "<main>", '<div class="content">', '<div id="main-content">', '<div class="post entry">',
@@ -67,8 +69,7 @@ def vectors(page: list[Block]) -> np.ndarray:
         words = block.text.split()
         step = 1 / len(words)
         for word in words:
-            out[k, 2 * PATH_SIZE + len(word) * 7 % WORD_SIZE if len(word) > 3 else
-                2 * PATH_SIZE + _place(word, WORD_SIZE)] += step
+            out[k, 2 * PATH_SIZE + _place(word, WORD_SIZE)] += step
         out[k, -5:] = (np.log1p(len(words)) / 5, block.linked, sum(w[-1] in ".!?" for w in words) * step,
                        k / len(page), 1)
     return out
@@ -124,9 +125,10 @@ def _turned(states: np.ndarray, lengths: list[int]) -> np.ndarray:
 def classify(pages: list[np.ndarray], net: Network) -> list[np.ndarray]:
     """Chance that each block of each page belongs to the article."""
     out: list[np.ndarray] = [np.empty(0)] * len(pages)
-    order = sorted((k for k in range(len(pages)) if len(pages[k])), key=lambda k: len(pages[k]))
-    for at in range(0, len(order), BATCH):
-        own = order[at:at + BATCH]
+    order = sorted((k for k in range(len(pages)) if len(pages[k])), key=lambda k: -len(pages[k]))
+    while order:
+        size = min(BATCH, max(1, BLOCKS_AT_ONCE // len(pages[order[0]])))
+        own, order = order[:size], order[size:]
         ahead, back = _stack([pages[k] for k in own])
         states = np.concatenate([_run(ahead, net.forward), _turned(_run(back, net.backward), [len(pages[k]) for k in own])], 2)
         chance = sigmoid(states @ net.out[:-1] + net.out[-1])
@@ -223,7 +225,7 @@ def fit(pages: DataFrame, sample: int = 200, layouts: int = 900) -> Network:
     share = sample / max(sample, pages.count())
     chosen = (pages.where("html is not null").where(F.pmod(F.xxhash64("html"), F.lit(1 << 20)) < int(share * (1 << 20)))
               .select("html").orderBy(F.xxhash64("html"), "html").limit(2 * sample))
-    texts = [b.text[:2000] for r in chosen.collect() for b in blocks(r[0])] or ["text"]
+    texts = [b.text for r in chosen.collect() for b in blocks(r[0])] or ["text"]
     draw = random.Random(11)
     made = [(blocks(page), np.array(labels, np.float32)) for page, labels in (laid_out(texts, draw) for _ in range(layouts))]
     made = [(vectors(b), y) for b, y in made if len(b) == len(y)]

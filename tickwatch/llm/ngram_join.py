@@ -315,7 +315,9 @@ def _closed_documents(cells: DataFrame) -> DataFrame:
     """Documents known to be connected to the main pivot of their region.
 
     The main pivot has the most links, or was connected before.  Documents linked to it,
-    and those linked to a pivot that is linked to it, are connected with each other.
+    and those linked to a pivot that is linked to it, are connected with each other.  Where
+    others were closed before, these count only if one of them is among those: nothing else
+    shows that the two sets are connected, and closed documents are not compared again.
     """
     tally = cells.groupBy("region", "pivot").agg(
         F.max(F.col("closed") & (F.col("doc_id") == F.col("pivot"))).alias("before"), F.count_if("linked").alias("n"))
@@ -323,7 +325,11 @@ def _closed_documents(cells: DataFrame) -> DataFrame:
     to_main = (cells.where("linked").join(main, "region").where("pivot = main")
                .select("region", F.col("doc_id").alias("pivot")))
     anchors = to_main.union(tally.where("before").select("region", "pivot")).distinct()
-    return cells.where("linked").join(anchors, ["region", "pivot"]).select("region", "doc_id").distinct()
+    joined = (cells.where("linked").join(anchors, ["region", "pivot"]).groupBy("region", "doc_id")
+              .agg(F.max("closed").alias("closed")))
+    met = joined.groupBy("region").agg(F.max("closed").alias("met"))
+    sound = cells.groupBy("region").agg(F.max("closed").alias("any")).join(met, "region").where("met or not any")
+    return joined.join(sound, "region", "left_semi").select("region", "doc_id")
 
 
 def exact_links(regions: DataFrame, finer: DataFrame, sets: DataFrame, same: int, of: int) -> DataFrame:
