@@ -60,6 +60,7 @@ CASES = [
     ("plans.subscriptions", "watchlist_silences", "symbol,day"),
     ("plans.bars", "price_bars", "code,bar_start"),
     ("plans.bars", "idiosyncratic_moves", "code,bar_start"),
+    ("plans.bars", "co_movement", "feed_a,code_a,feed_b,code_b"),
     ("plans.streams", "forex_stream_job", "seq"),
     ("plans.streams", "forex_stream_prices", "seq"),
     ("plans.streams", "stock_stream_job", "seq"),
