@@ -9,7 +9,7 @@ import pytest
 from oracle import compare
 from tickwatch.jobs import incremental
 from tickwatch.plans import common
-from tickwatch.sources import schemas
+from tickwatch.sources import schemas, storage
 
 MONDAY = dt.datetime(2025, 3, 3, 12)
 DAY_MS = 86_400_000
@@ -74,7 +74,7 @@ def test_log_equals_recomputing_each_day(spark, tables, tmp_path, monkeypatch):
         whole = returns(spark, tables).withColumnRenamed("lagged_mid_price", "lagged_price")
         stored = incremental.stored_prices(spark, out, feed)
         assert contents(stored) == contents(whole.select(*stored.columns))
-    quarantine = spark.read.parquet(f"{out}/{incremental.QUARANTINE}")
+    quarantine = storage.read_parts(spark, f"{out}/{incremental.QUARANTINE}", "feed string, msg_id long, run_day date")
     assert quarantine.count() == quarantine.select("feed", "msg_id").distinct().count() > 0
 
     before = contents(log)

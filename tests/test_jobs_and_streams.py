@@ -24,7 +24,7 @@ def test_price_backfill_rerun_leaves_same_table(spark):
     second = rows(backfill.stock_prices_backfill(spark, folder, out), "seq", "percent_change")
     assert first == second
     assert first == rows(common.stock_returns(spark, folder), "seq", "percent_change")
-    quarantine = spark.read.parquet(f"{out}/quarantine")
+    quarantine = storage.read_parts(spark, f"{out}/quarantine", schemas.REJECTS)
     assert quarantine.count() == quarantine.select("msg_id").distinct().count()
     staging = os.path.join(out, "_staging")
     assert not os.path.exists(staging) or os.listdir(staging) == []

@@ -58,6 +58,8 @@ CASES = [
     ("jobs.backfill", "refit_and_detect_job", "feed,seq"),
     ("jobs.dashboard", "dashboard_refresh_job", "seq"),
     ("plans.subscriptions", "watchlist_silences", "symbol,day"),
+    ("plans.dashboard", "company_enriched_anomalies", "seq"),
+    ("jobs.backfill", "forex_baseline_refit_job", "code"),
     ("plans.bars", "price_bars", "code,bar_start"),
     ("plans.bars", "idiosyncratic_moves", "code,bar_start"),
     ("plans.bars", "co_movement", "feed_a,code_a,feed_b,code_b"),

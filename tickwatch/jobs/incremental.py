@@ -44,10 +44,7 @@ SCHEMAS = {
 
 
 def _read(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    fs, path, _ = storage.filesystem(spark, f"{out_dir}/{name}")
-    if not fs.exists(path):
-        return spark.createDataFrame([], SCHEMAS[name])
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{out_dir}/{name}")
+    return storage.read_parts(spark, f"{out_dir}/{name}", SCHEMAS[name])
 
 
 def _slice(time: Column) -> Column:
@@ -71,14 +68,14 @@ def land_messages(spark: SparkSession, data_dir: str, out_dir: str, day: dt.date
     messages = (decoded[0].unionByName(decoded[1]).dropDuplicates(["feed", "seq"]).select(
         "feed", *QUOTE, "reason", F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
         F.lit(day).alias("run_day"), storage.quote_date(F.col("time")).alias("quote_date")))
-    storage.overwrite_partitions(messages, f"{out_dir}/{MESSAGES}", ["run_day", "quote_date"])
+    storage.replace_part(messages, f"{out_dir}/{MESSAGES}", "run_day", day, ("quote_date",))
     landed = _read(spark, out_dir, MESSAGES).where(F.col("run_day") == F.lit(day))
     rejects = landed.where("reason is not null").select("feed", F.col("seq").alias("msg_id"), "reason", "payload", "run_day")
-    storage.overwrite_partitions(rejects, f"{out_dir}/{QUARANTINE}", ["run_day"])
+    storage.replace_part(rejects, f"{out_dir}/{QUARANTINE}", "run_day", day)
     quote = F.struct("time", "seq", "bid_price", "ask_price")
     edges = (landed.where("reason is null").groupBy("feed", "code", _slice(F.col("time")).alias("slice"))
              .agg(F.min(quote).alias("first"), F.max(quote).alias("last")).withColumn("run_day", F.lit(day)))
-    storage.overwrite_partitions(edges, f"{out_dir}/{EDGES}", ["run_day"])
+    storage.replace_part(edges, f"{out_dir}/{EDGES}", "run_day", day)
 
 
 def _neighbours(edges: DataFrame, day: dt.date) -> DataFrame:
@@ -140,8 +137,7 @@ def load_day(spark: SparkSession, data_dir: str, out_dir: str, day: dt.date) ->
     Run it once the date is over, and dates in order.  Repeating it changes nothing.
     """
     land_messages(spark, data_dir, out_dir, day)
-    storage.overwrite_partitions(price_changes(spark, out_dir, day), f"{out_dir}/{CHANGES}",
-                                 ["feed", "run_day", "change"])
+    storage.replace_part(price_changes(spark, out_dir, day), f"{out_dir}/{CHANGES}", "run_day", day, ("feed", "change"))
 
 
 def stored_prices(spark: SparkSession, out_dir: str, feed: str) -> DataFrame:

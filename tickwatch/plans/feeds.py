@@ -25,14 +25,13 @@ def decode_forex_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every message of either feed that cannot be decoded, with the failing check.
 
-    The rejects are written to a quarantine table partitioned by feed (a rerun replaces
-    each feed's partition) and returned as read back from it.
+    The rejects are written to a quarantine table by feed (a rerun replaces each feed's
+    part) and returned as read back from it.
     """
-    rejects = (DEC.rejects(C.decoded_stock(spark, data_dir), "stock")
-               .unionByName(DEC.rejects(C.decoded_forex(spark, data_dir), "forex")))
     path = f"{out_dir or run_dir(spark, 'rejected_messages')}/quarantine"
-    storage.overwrite_partitions(rejects, path, ["feed"])
-    return spark.read.schema(schemas.REJECTS).parquet(path).select(*schemas.REJECTS.fieldNames())
+    for feed, decoded in (("stock", C.decoded_stock), ("forex", C.decoded_forex)):
+        storage.replace_part(DEC.rejects(decoded(spark, data_dir), feed), path, "feed", feed)
+    return storage.read_parts(spark, path, schemas.REJECTS).select(*schemas.REJECTS.fieldNames())
 
 
 def mid_and_spread(spark: SparkSession, data_dir: str) -> DataFrame:

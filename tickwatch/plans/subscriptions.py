@@ -51,7 +51,7 @@ def keyed_quote_publish(spark: SparkSession, data_dir: str, out_dir: str | None
     """Watch-list stock quotes as (key = symbol, value = JSON) messages.
 
     The messages are written to a folder keyed by symbol (see ``storage.publish_keyed``)
-    and returned as read back from it.
+    and returned as read back from it.  ``out_dir`` must not hold such a folder yet.
     """
     target = f"{out_dir or run_dir(spark, 'keyed_quote_publish')}/stock_topic"
     storage.publish_keyed(SUB.keyed_messages(subscribed_stock_quotes(spark, data_dir)), target)

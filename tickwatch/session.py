@@ -7,10 +7,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC wall clock (all stored times are epoch values), AQE for
-# runtime coalescing and skew splitting, and dynamic partition overwrite so that rerunning a
-# backfill replaces exactly the partitions it produces.  The coalescing floor is lowered so
-# small feeds keep one task per core; large feeds have partitions far above it anyway.
+# Settings every job relies on: UTC wall clock (all stored times are epoch values) and AQE for
+# runtime coalescing and skew splitting.  The coalescing floor is lowered so small feeds keep
+# one task per core; large feeds have partitions far above it anyway.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # Jobs run unattended; no web UI is started.
@@ -19,7 +18,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Streaming state (message ids within the de-duplication delay, per-symbol carry)
     # lives in RocksDB on local disk instead of the executor heap.
     "spark.sql.streaming.stateStore.providerClass":

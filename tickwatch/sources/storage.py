@@ -1,4 +1,4 @@
-"""Writers for the stored tables: idempotent partition overwrite, atomic publication, JDBC.
+"""Writers for the stored tables: parts replaced by new versions, atomic publication, JDBC.
 
 All writes run on the executors; no rows pass through the driver.
 """
@@ -28,20 +28,6 @@ def require_not_null(df: DataFrame, *cols: str) -> DataFrame:
     return df.withColumns(checked)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df`` replacing exactly the partitions it produces.
-
-    With dynamic partition overwrite a rerun, or a run after a failure part-way, replaces
-    the same partitions with the same rows, so the table never holds a row twice.
-    Rows are rebalanced by the partition columns: AQE groups each partition value into
-    tasks of the advisory size, splitting a large value (a busy day, a whole batch) over
-    many tasks and files instead of one task per value.
-    """
-    (df.hint("rebalance", *partition_by).write
-     .option("partitionOverwriteMode", "dynamic")
-     .mode("overwrite").partitionBy(*partition_by).parquet(path))
-
-
 def quote_date(time_ms: Column) -> Column:
     """UTC date partition value of an epoch-ms quote time (NULL when out of range)."""
     return utc_date(time_ms)
@@ -61,6 +47,42 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders below ``path`` that hold data."""
+    fs, hpath, _ = filesystem(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return [n for n in names if "=" in n]
+
+
+def replace_part(df: DataFrame, path: str, column: str, value: object, partition_by: tuple[str, ...] = ()) -> None:
+    """Store ``df`` as all that the table at ``path`` holds where ``column`` is ``value``.
+
+    The rows are written aside and renamed into place as the part's next version, so a rerun,
+    or a run after one that stopped, leaves each row once and deletes nothing.  AQE splits a
+    large value of ``partition_by`` (a busy day) over many tasks.
+    """
+    spark = df.sparkSession
+    staged, part = f"{path}/_staging/{uuid.uuid4().hex}", f"{path}/{column}={value}"
+    df.drop(column).hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(staged)
+    fs, folder, jvm = filesystem(spark, part)
+    fs.mkdirs(folder)
+    number = 1 + max((int(n.split("=")[1]) for n in _folders(spark, part)), default=0)
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), jvm.org.apache.hadoop.fs.Path(f"{part}/version={number}")):
+        raise RuntimeError(f"could not store {part}")
+
+
+def read_parts(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The newest version of each part of a table written by ``replace_part``."""
+    newest = []
+    for part in _folders(spark, path):
+        versions = _folders(spark, f"{path}/{part}")
+        if versions:
+            newest.append(f"{path}/{part}/{max(versions, key=lambda n: int(n.split('=')[1]))}")
+    if not newest:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*newest).drop("version")
+
+
 def publish_version(spark: SparkSession, root: str, df: DataFrame, label: str,
                     partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as a new version of the table at ``root`` and switch readers to it.
@@ -110,7 +132,8 @@ def publish_keyed(messages: DataFrame, target: str, partitions: int | None = Non
 
     For a folder (``fmt`` json or parquet) the files follow each other by key and seq.  A key
     with many messages spans several neighbouring files, written by as many tasks, and stays
-    in order across them.  ``partitions`` defaults to the session's shuffle partitions.  With ``fmt="kafka"`` the rows go to the topic named in
+    in order across them.  The folder must not exist yet.  ``partitions`` defaults to the
+    session's shuffle partitions.  With ``fmt="kafka"`` the rows go to the topic named in
     ``options`` (requires the Kafka connector on the classpath).
     """
     if fmt == "kafka":
@@ -119,7 +142,7 @@ def publish_keyed(messages: DataFrame, target: str, partitions: int | None = Non
         return
     ranges = [partitions] if partitions else []
     (messages.repartitionByRange(*ranges, "key", "seq").sortWithinPartitions("key", "seq")
-     .write.mode("overwrite").options(**(options or {})).format(fmt).save(target))
+     .write.mode("errorifexists").options(**(options or {})).format(fmt).save(target))
 
 
 def jdbc_append(df: DataFrame, url: str, table: str, driver: str = DERBY_DRIVER,

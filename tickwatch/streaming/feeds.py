@@ -185,12 +185,15 @@ class FeedJob:
             "batch_start": F.coalesce(arrival_bucket(F.col("arrival_ts")), F.lit(NO_ARRIVAL)),
         })).persist()
         try:
-            hours = [r[0] for r in landed.select("arrival_hour").distinct().collect()]
-            if not hours:
+            touched = landed.groupBy("arrival_hour").agg(F.min("batch_start"), F.max("batch_start")).collect()
+            if not touched:
                 return
+            hours = [hour for hour, _, _ in touched]
+            # Literal bounds, by which the file statistics of a long hour spare most of its files.
+            near = F.col("batch_start").between(min(first for _, first, _ in touched), max(last for _, _, last in touched))
             append(landed, self.messages_path)
             buckets = landed.select("batch_start").distinct()
-            whole = read(spark, self.messages_path, landed.schema, hours).join(
+            whole = read(spark, self.messages_path, landed.schema, hours).where(near).join(
                 buckets, "batch_start", "left_semi")
             self._store_results(whole, buckets, version)
             if self.after_batch:
