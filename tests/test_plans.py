@@ -5,9 +5,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from oracle import data_dir
-from tickwatch.sources import storage
+from tickwatch.operators import decode
+from tickwatch.sources import storage, tables
 from tickwatch.jobs import backfill
-from tickwatch.plans import dashboard, detection, feeds, returns
+from tickwatch.plans import baselines, dashboard, detection, feeds, returns
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -71,3 +72,19 @@ def test_per_symbol_windows_are_sliced_by_time(spark):
             sliced = any(p.startswith("_slice#") for p in parts)
             over_slices = order and order[0].startswith("_slice#")
             assert sliced or over_slices, (fn.__name__, spec)
+
+
+def test_decoded_quotes_are_estimated_in_proportion_to_their_feed(spark):
+    feed = tables.read_table(spark, data_dir("sf0.01"), "stock_feed")
+    size = lambda df: int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    assert size(decode.valid_rows(decode.decode_stock(feed))) > size(feed) / 4
+
+
+def test_a_query_that_uses_returns_twice_decodes_the_feed_once(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for fn in (baselines.tail_report, dashboard.abnormal_movers_since):
+            assert plan(fn(spark, data_dir("sf0.001"))).count("stock_feed.parquet") == 1, fn.__name__
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)

@@ -1,7 +1,7 @@
 """Daily load: stored prices follow newly landed messages without recomputing the history.
 
 A run takes the messages of one UTC arrival date.  Each new quote gets a return, and so does
-its successor, whose previous quote it has become.  Only the ten-minute slices of a symbol in
+its successor, whose previous quote it has become.  Only the days of a symbol in
 which new quotes fall are read again; the quotes just before and after them come from a small
 table with the first and last quote of each slice.  What a run changes is the stored price
 table: price rows marked as inserted, updated or deleted, of which readers see the newest.
