@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tickwatch.llm import html_extract, quality, toxicity
@@ -50,6 +51,19 @@ def test_quality_ranks_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_every_labelled_text_counts_in_quality(spark, monkeypatch):
+    monkeypatch.setattr(quality, "PAIRED_AT_ONCE", 100)
+    base = np.random.default_rng(3).random((900, 16))  # made-up measures
+    rows = lambda x: spark.createDataFrame([(r.tolist(), int(k % 3 > 0)) for k, r in enumerate(x)], "measures array<double>, label int")
+    model = quality.fit_preferences(rows(base))
+    assert np.allclose(model.centre, base.mean(0)) and np.allclose(model.scale, base.std(0) + 1e-6)
+    assert np.mean(quality.strengths(base, model) < model.threshold) == pytest.approx(1 / 3, abs=0.01)
+    paired = quality._pairs([pa.record_batch({"measures": pa.array(list(base), pa.list_(pa.float64())),
+                                              "label": pa.array([int(k % 3 > 0) for k in range(900)], pa.int32())})])
+    (pairs,) = paired
+    assert {tuple(r) for c in ("better", "worse") for r in pairs.column(c).to_pylist()} == {tuple(r) for r in base.tolist()}
+
+
 def test_blocks_of_broken_pages():
     page = "<p>a<b>b</b>&amp;c<p>d<br>e<script>x<p>y</script><!-- <p>no --><a href='1>2'>f</a>"
     assert [b.text for b in blocks(page)] == ["ab&c", "d", "e", "f"]

@@ -85,6 +85,6 @@ def test_a_query_that_uses_returns_twice_decodes_the_feed_once(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         for fn in (baselines.tail_report, dashboard.abnormal_movers_since):
-            assert plan(fn(spark, data_dir("sf0.001"))).count("stock_feed.parquet") == 1, fn.__name__
+            assert plan(fn(spark, data_dir("sf0.001"))).count("explode(array(from_json") == 1, fn.__name__
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,14 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwatch.llm.common import map_batches, table
-from tickwatch.llm.labelled import held_out, labelled_sample, sigmoid
+from tickwatch.llm.common import map_batches, map_partitions, stored, table
+from tickwatch.llm.labelled import held_out, sigmoid
 
 SYMBOLS = re.compile(rb"[#$%&*|<>{}\[\]\\^_~=+@/]")
 CAPITALS = re.compile(r"[A-ZÀ-ÖØ-Þ]")
 STOPS = re.compile(rb"[.!?,;:]")
 DIGITS = re.compile(rb"[0-9]")
 ACCEPT = 0.7
+#: Labelled texts that a task pairs on average.
+PAIRED_AT_ONCE = 20_000
 
 
 class QualityModel(NamedTuple):
@@ -66,45 +68,93 @@ def strengths(x: np.ndarray, model: QualityModel) -> np.ndarray:
     return _expanded((x - model.centre) / model.scale) @ model.weights
 
 
-def fit_preferences(better: np.ndarray, worse: np.ndarray, pairs: int = 20_000,
-                    steps: int = 25) -> QualityModel:
-    """Fit on rows of measures, pairing each better text with worse ones at random.
+def with_measures(rows: DataFrame) -> DataFrame:
+    """``rows`` with the measures of their texts in a column ``measures``."""
+    @F.pandas_udf("array<double>")
+    def measured(texts: pd.Series) -> pd.Series:
+        return texts.map(measures)
 
+    return rows.withColumn("measures", measured("text"))
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, 16)
+
+
+def _total(rows: DataFrame, sums: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """Sum of what ``sums`` gives for each batch; a task sends one row of sums to the driver."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(sums(batch) for batch in batches if batch.num_rows)
+        if np.ndim(total):
+            yield pa.record_batch({"total": pa.array([total.tolist()], pa.list_(pa.float64()))})
+
+    return np.sum([r.total for r in map_partitions(rows, run, "total array<double>").collect()], axis=0)
+
+
+def _pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pair each text of a task's more frequent label with one of the other, taken in turn."""
+    batches = [b for b in batches if b.num_rows]
+    if not batches:
+        return
+    x = np.vstack([_matrix(b.column("measures")) for b in batches])
+    y = np.concatenate([b.column("label").to_numpy() for b in batches])
+    better, worse = x[y == 1], x[y == 0]
+    if len(better) and len(worse):
+        turn = np.arange(max(len(better), len(worse)))
+        sides = {"better": better[turn % len(better)], "worse": worse[turn % len(worse)]}
+        yield pa.record_batch({k: pa.array(list(v), pa.list_(pa.float64())) for k, v in sides.items()})
+
+
+def fit_preferences(rows: DataFrame, steps: int = 25) -> QualityModel:
+    """Fit on all rows of ``(measures, label)``; label 1 is better than label 0.
+
+    Tasks pair the texts and sum the slopes of the loss; only such sums reach the driver.
     The threshold is the quantile of all strengths that leaves out the share of worse rows.
+    Without both labels every text is accepted.
     """
-    both = np.vstack([better, worse])
-    centre, scale = both.mean(0), both.std(0) + 1e-6
-    draw = np.random.default_rng(7)
-    win = _expanded((better - centre) / scale)[draw.integers(len(better), size=pairs)]
-    lose = _expanded((worse - centre) / scale)[draw.integers(len(worse), size=pairs)]
-    gap, weights = win - lose, np.zeros(win.shape[1])
+    n, good = rows.agg(F.count(F.lit(1)), F.count_if(F.col("label") == 1)).first()
+    if good in (0, n):
+        return QualityModel(np.zeros(16), np.ones(16), np.zeros(64), 0.0)
+    centre = _total(rows, lambda b: _matrix(b.column("measures")).sum(0)) / n
+    spread = _total(rows, lambda b: ((_matrix(b.column("measures")) - centre) ** 2).sum(0)) / n
+    model = QualityModel(centre, np.sqrt(spread) + 1e-6, np.zeros(64), 0.0)
+    # Enough texts of the rarer label in every task that each text finds a partner.
+    tasks = max(1, min(n // PAIRED_AT_ONCE, min(good, n - good) // 50))
+    pairs = stored(map_partitions(rows.select("measures", F.col("label").cast("int").alias("label")).repartition(tasks),
+                                  _pairs, "better array<double>, worse array<double>"), "preferences")
+    count = pairs.count()
+
+    def slopes(weights: np.ndarray) -> Callable[[pa.RecordBatch], np.ndarray]:
+        def run(batch: pa.RecordBatch) -> np.ndarray:
+            win, lose = (_expanded((_matrix(batch.column(c)) - model.centre) / model.scale) for c in ("better", "worse"))
+            gap = win - lose
+            p = sigmoid(gap @ weights)
+            return np.vstack([gap.T @ (p - 1), (gap * (p * (1 - p))[:, None]).T @ gap]).ravel()
+        return run
+
     for _ in range(steps):  # Newton's method
-        p = sigmoid(gap @ weights)
-        slope = gap.T @ (p - 1) / pairs + 1e-3 * weights
-        curve = (gap * (p * (1 - p))[:, None]).T @ gap / pairs + 1e-3 * np.eye(len(weights))
-        weights = weights - np.linalg.solve(curve, slope)
-    model = QualityModel(centre, scale, weights, 0.0)
-    return model._replace(threshold=float(np.quantile(strengths(both, model), len(worse) / len(both))))
+        slope, *curve = _total(pairs, slopes(model.weights)).reshape(65, 64) / count
+        step = np.linalg.solve(np.array(curve) + 1e-3 * np.eye(64), slope + 1e-3 * model.weights)
+        model = model._replace(weights=model.weights - step)
+        if np.abs(step).max() < 1e-6:
+            break
+    return model._replace(threshold=_quantile(rows, model, n - good))
 
 
-def fit(rows: DataFrame) -> QualityModel:
-    """Fit on ``(text, label)``, a bounded sample; label 1 is better than label 0.
+def _quantile(rows: DataFrame, model: QualityModel, below: int) -> float:
+    """The strength that ``below`` rows stay under, to a thousandth."""
+    def steps(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = np.clip(strengths(_matrix(batch.column("measures")), model), -1000, 1000)
+        return pa.record_batch({"step": pa.array(np.floor(found * 1000).astype(np.int64))})
 
-    Only the measures reach the driver.  Without both labels every text is accepted.
-    """
-    def measured(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch({"label": batch.column("label").cast(pa.int32()), "x": pa.array(
-            [measures(t.as_py()).tolist() for t in batch.column("text")], pa.list_(pa.float64()))})
+    counted = map_batches(rows, steps, "step long").groupBy("step").count().orderBy("step").toArrow()
+    place = np.searchsorted(np.cumsum(counted["count"].to_numpy()), below, side="right")
+    return float(counted["step"][int(place)].as_py()) / 1000
 
-    got = map_batches(rows, measured, "label int, x array<double>").toArrow()
-    if not got.num_rows:
-        return QualityModel(np.zeros(16), np.ones(16), np.zeros(64), 0.0)
-    x, y = np.array(got["x"].to_pylist()), np.array(got["label"].to_pylist())
-    order = np.lexsort((*x.T, y))
-    x, y = x[order], y[order]
-    if y.min() == y.max():
-        return QualityModel(np.zeros(16), np.ones(16), np.zeros(64), 0.0)
-    return fit_preferences(x[y == 1], x[y == 0])
+
+def fit(rows: DataFrame) -> QualityModel:
+    """Fit on all rows of ``(text, label)``; see ``fit_preferences``."""
+    return fit_preferences(stored(with_measures(rows).select("measures", "label"), "measures"))
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -112,22 +162,29 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     Null and empty texts are scored as texts whose measures are all zero.
     """
+    return score_measured(with_measures(docs), model).drop("measures")
+
+
+def score_measured(rows: DataFrame, model: QualityModel) -> DataFrame:
+    """As ``score``, for rows that have the measures of their texts."""
     shift = np.log(ACCEPT / (1 - ACCEPT)) - model.threshold
 
     @F.pandas_udf("double")
-    def scores(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            x = np.array([measures(t) for t in batch]).reshape(-1, 16)
-            yield pd.Series(sigmoid(strengths(x, model) + shift))
+    def scores(found: pd.Series) -> pd.Series:
+        return pd.Series(sigmoid(strengths(np.array(found.tolist()).reshape(-1, 16), model) + shift))
 
-    return docs.withColumn("score", scores("text"))
+    return rows.withColumn("score", scores("measures"))
 
 
-def quality_scores(spark: SparkSession, data_dir: str, sample: int = 12_000) -> DataFrame:
-    """Score every document; a quarter of the labels is held out to measure the model."""
-    docs = table(spark, data_dir, "documents", "doc_id", "text")
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document; a quarter of the labels is held out to measure the model.
+
+    Each text is measured once, for fitting and for its score.
+    """
+    docs = stored(with_measures(table(spark, data_dir, "documents", "doc_id", "text")).drop("text"), "measures")
     apart = held_out(F.col("doc_id"), 4, 2)
-    labels = table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = fit(labelled_sample(docs, labels.where(~apart), sample))
-    return score(docs, model).select("doc_id", apart.alias("held_out"), "score",
-                                     (F.col("score") >= ACCEPT).cast("int").alias("predicted"))
+    labels = (table(spark, data_dir, "labels").where(~apart & F.col("quality").isNotNull())
+              .select("doc_id", F.col("quality").alias("label")))
+    model = fit_preferences(stored(docs.join(labels, "doc_id").select("measures", "label"), "labelled"))
+    return score_measured(docs, model).select("doc_id", apart.alias("held_out"), "score",
+                                              (F.col("score") >= ACCEPT).cast("int").alias("predicted"))
