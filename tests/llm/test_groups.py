@@ -143,3 +143,20 @@ def test_embedding_links_equal_brute_force(spark, monkeypatch):
     assert {r.vec_id: r.component_id for r in got} == want
     assert {r.vec_id: r.n_links for r in got} == {i: sum(i in pair for pair in linked) for i in want}
     assert all(r.kept == (r.vec_id == r.component_id) for r in got) and linked
+
+
+def test_sets_are_grouped_by_rare_shingles_if_linked_and_not_if_they_share_a_passage(spark):
+    draw = np.random.default_rng(3)
+    numbers = lambda n: draw.integers(0, 1 << 32, n, dtype=np.uint64).astype(np.uint32)
+    passage, base = numbers(60), numbers(100)
+    sets = [np.append(passage, numbers(40)) for _ in range(200)]
+    sets += [np.append(base[draw.permutation(100)[:100 - k]], numbers(draw.integers(0, 14))) for k in draw.integers(0, 14, 100)]
+    rows = [(7, i, np.unique(s).view(np.int32).tolist()) for i, s in enumerate(sets)]
+    members = spark.createDataFrame(rows, "region long, doc_id long, shingles array<int>")
+    groups = {}
+    for r in ngram_join._rare_groups(members.drop("shingles"), members.drop("region"), 80, 100).collect():
+        groups.setdefault(r.doc_id, set()).add(r.region)
+    linked = [(a, b) for a, b in itertools.combinations(range(300), 2)
+              if 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b]))]
+    assert len(linked) > 1000 and all(groups[a] & groups[b] for a, b in linked)
+    assert not set(range(200)) & set(groups)

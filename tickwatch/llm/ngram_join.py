@@ -8,12 +8,14 @@ documents of a signature group differ in, which parts those that only share a pa
 ``_plausible``): whatever stays connected is one region.  A region too large for one task is
 cut into Voronoi cells around several pivots; a document within twice the link distance of
 a cell's border is copied into that cell, which by the triangle inequality keeps every
-linked pair together in some cell.  Cells are cut again while they are large, and at last
-joined exactly, block against block.
+linked pair together in some cell.  Before that, documents that have only frequent shingles
+in common are parted by their rare ones (see ``_rare_groups``).  Cells are cut again while
+they are large, and at last joined exactly, block against block.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,6 +32,8 @@ PIVOTS = 8
 CUTS = 2
 SMALL_PARTS = 12
 MARKS = 1 << 24
+TALLIES = 1 << 18
+TALLY_ROWS = 64
 LEVEL_BITS = np.uint64(63)
 
 
@@ -304,6 +308,101 @@ def _cells(same: int, of: int, borders: bool):
     return run
 
 
+def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences of shingles, counted by the lowest bits of their hashes."""
+    counts = np.zeros(TALLIES, np.int64)
+    for batch in batches:
+        values = batch.column("shingles").flatten().to_numpy().view(np.uint32)
+        counts += np.bincount(values & np.uint32(TALLIES - 1), minlength=TALLIES)
+    if counts.any():
+        yield pa.record_batch({"part": pa.array(range(TALLY_ROWS), pa.int32()),
+                               "counts": pa.array([c.tobytes() for c in np.split(counts, TALLY_ROWS)], pa.binary())})
+
+
+def _add_tallies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
+            sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.int64)
+    yield pa.record_batch({"part": pa.array(list(sums), pa.int32()),
+                           "counts": pa.array([c.tobytes() for c in sums.values()], pa.binary())})
+
+
+def _frequencies(members: DataFrame) -> np.ndarray:
+    """About how often shingles occur, by the lowest bits of their hashes: a table of fixed size."""
+    schema = "part int, counts binary"
+    out = np.zeros((TALLY_ROWS, TALLIES // TALLY_ROWS), np.int64)
+    for part, counts in map_partitions(map_partitions(members, _tally, schema).repartition("part"),
+                                       _add_tallies, schema).collect():
+        out[part] = np.frombuffer(counts, np.int64)
+    return out.ravel()
+
+
+def _rare_shingles(often: np.ndarray, same: int, of: int):
+    """A row for each shingle of a set that can be the rarest one it shares with a linked set.
+
+    ``place`` is the number of rarer shingles in the set, none of which the two then share.
+    """
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        keys, sizes, places = [], [], []
+        regions = scrambled(batch.column("region").to_numpy().view(np.uint64))
+        for region, values in zip(regions, batch.column("shingles")):
+            own = np.asarray(values.values).view(np.uint32)
+            order = np.lexsort((own, often[own & np.uint32(TALLIES - 1)]))
+            rare = own[order[:len(own) + 1 + -same * len(own) // of]]
+            keys.append(scrambled(rare.astype(np.uint64) + region))
+            sizes.append(np.full(len(rare), len(own)))
+            places.append(np.arange(len(rare)))
+        docs = np.repeat(batch.column("doc_id").to_numpy(), [len(k) for k in keys])
+        return pa.record_batch({"key": pa.array(np.concatenate(keys).view(np.int64)), "n": pa.array(np.concatenate(sizes)),
+                                "place": pa.array(np.concatenate(places)), "doc_id": pa.array(docs)})
+    return run
+
+
+def _share_rarest(same: int, of: int):
+    """Rows sorted by (key, n) to groups of the documents that may link by that shingle.
+
+    A set that has ``place`` rarer shingles shares ``n - place`` at most, which is enough only
+    for partners up to some size.  If that is below its own, a smaller partner has to be there.
+    """
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, first, alone, sizes, found = None, None, True, [], []
+        for batch in batches:
+            for key, n, place, doc in zip(*(batch.column(c).to_pylist() for c in ("key", "n", "place", "doc_id"))):
+                if key != group:
+                    group, first, alone, sizes = key, None, True, []
+                most = (of + same) * (n - place) // same - n
+                if most < n:
+                    at = bisect_left(sizes, -(-same * n // of))
+                    if at == len(sizes) or sizes[at] > most:
+                        continue
+                elif not sizes or sizes[-1] < n:
+                    sizes.append(n)
+                if first is None:
+                    first = doc
+                    continue
+                if alone:
+                    found.append((first, first))
+                    alone = False
+                found.append((doc, first))
+            yield _members(list(dict.fromkeys(found)))
+            found.clear()
+    return run
+
+
+def _rare_groups(rows: DataFrame, sets: DataFrame, same: int, of: int) -> DataFrame:
+    """Overlapping groups ``(region, doc_id)`` inside regions that hold every linked pair together.
+
+    Two linked sets share one of their rarest shingles.  So documents that have a passage in
+    common with many others, and little else, are compared with few of them.  The order of
+    shingles need not be exact, only the same for all.
+    """
+    members = rows.select("region", "doc_id").join(sets, "doc_id")
+    keyed = map_batches(members, _rare_shingles(_frequencies(members), same, of), "key long, n long, place long, doc_id long")
+    return map_partitions(keyed.repartition("key").sortWithinPartitions("key", "n", "doc_id"),
+                          _share_rarest(same, of), "region long, doc_id long").distinct()
+
+
 def _join_small(rows: DataFrame, sets: DataFrame, same: int, of: int) -> DataFrame:
     """Exact links inside regions of about a block of rows each."""
     dealt = (rows.select("region", "doc_id").join(sets, "doc_id")
@@ -332,12 +431,11 @@ def _closed_documents(cells: DataFrame) -> DataFrame:
     return joined.join(sound, "region", "left_semi").select("region", "doc_id")
 
 
-def exact_links(regions: DataFrame, finer: DataFrame, sets: DataFrame, same: int, of: int) -> DataFrame:
+def exact_links(regions: DataFrame, sets: DataFrame, same: int, of: int) -> DataFrame:
     """Links ``(a, b)`` that connect whatever is linked inside each region.
 
-    ``regions`` and ``finer`` have ``(region, doc_id)``, ``sets`` the shingles of every
-    document in them.  Each document is in one of ``regions``; ``finer`` holds the
-    overlapping groups by signature that make them up, into which large ones fall apart.
+    ``regions`` has ``(region, doc_id)``, ``sets`` the shingles of every document in them.
+    Each document is in one region.  Large ones fall apart into groups by rare shingles.
     Documents found connected are closed: two of them need no comparison any more, so only
     open ones are copied across the borders of cells, and cells without any are done.
     """
@@ -366,7 +464,7 @@ def exact_links(regions: DataFrame, finer: DataFrame, sets: DataFrame, same: int
         cells = (cells.join(now, ["region", "doc_id"], "left")
                  .withColumn("closed", F.col("closed") | F.col("now").isNotNull()))
         if cut == 0:
-            cells = finer.join(cells.where("nearest").select("doc_id", "closed"), "doc_id")
+            cells = _rare_groups(rows, sets, same, of).join(cells.where("nearest").select("doc_id", "closed"), "doc_id")
         else:
             cells = (cells.where("nearest or not closed")
                      .withColumn("region", F.xxhash64("region", "pivot", F.lit(cut))))
@@ -452,7 +550,7 @@ def similar_text_groups(docs: DataFrame, words: int = 5, same: int = 80, of: int
 
     near = stored(map_batches(texts.withColumn("spot", _spot()), shingles,
                               "doc_id long, shingles array<int>"), "shingles")
-    groups = components(exact_links(regions, finer, near, same, of))
+    groups = components(exact_links(regions, near, same, of))
     named = equal.select("n", "h1", "h2", "first_id").join(
         groups, F.col("first_id") == F.col("node"), "left")
     found = named.select("n", "h1", "h2", F.coalesce("component", "first_id").alias("component"))
