@@ -47,6 +47,17 @@ def test_words_encoded_once_give_the_ids_of_whole_texts(tokenizer):
         assert np.frombuffer(encode(text), "<u4").tolist() == own.encode(text, add_special_tokens=False).ids, text
 
 
+def test_words_of_latin_letters_skip_the_full_tokenizer_and_get_its_ids(tokenizer, monkeypatch):
+    draw, words = random.Random(4), token_files.Encoder(tokenizer)
+    own = Tokenizer.from_str(tokenizer)
+    rows = [*token_files.LATIN] + ["".join(draw.choices(token_files.LATIN, k=draw.randrange(1, 9))) for _ in range(3000)]
+    words.encode(". , ?!")
+    monkeypatch.setattr(words, "whole", None)
+    for word in rows:
+        for text in (word, word + draw.choice([".", ",", "?!"])):
+            assert np.frombuffer(words.encode(text), "<u4").tolist() == own.encode(text, add_special_tokens=False).ids, text
+
+
 def test_files_hold_all_documents_in_order(docs, spark, tokenizer, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "SHARD_IDS", 400)
     draw = random.Random(8)

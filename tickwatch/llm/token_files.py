@@ -34,6 +34,9 @@ HASH_BITS = 20
 CACHED_WORDS = 300_000
 #: Control characters that Python takes for white space and tokenizers do not.
 ODD_SPACE = re.compile("[\x1c-\x1f]")
+#: Latin letters whose lower case is one letter too.
+LATIN = "".join(c for c in map(chr, range(0x250)) if c.isalpha() and len(c.lower()) == 1)
+LATIN_WORD = re.compile(f"[{LATIN}]+")
 
 #: One row per shard.  ``before`` counts the ids of earlier shards of the same part; new ids
 #: start at ``first_rule``; ``rules``, ``lengths`` and ``body`` hold little-endian 32-bit numbers.
@@ -124,12 +127,14 @@ class Encoder(dict):
     """Ids of words, as little-endian 32-bit numbers, and of texts made of them.
 
     The tokenizer must drop white space, so that no token spans it: each word is then encoded
-    once and remembered.  A word of ASCII letters is one piece for the tokenizer's model.
+    once and remembered.  A word of Latin letters is one piece for the tokenizer's model, which
+    is put together from the forms in which the model gets each letter.
     """
 
     def __init__(self, tokenizer: str) -> None:
         self.rules = Tokenizer.from_str(tokenizer)
         self.model = self.rules.model
+        self.forms = {ord(c): self.rules.pre_tokenizer.pre_tokenize_str(c.lower())[0][0] for c in LATIN}
 
     def whole(self, text: str) -> bytes:
         ids = self.rules.encode(text, add_special_tokens=False).ids
@@ -137,13 +142,13 @@ class Encoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         letters = word.rstrip(".,;:!?")
-        if not (letters.isascii() and letters.isalpha()):
+        if not LATIN_WORD.fullmatch(letters):
             ids = self.whole(word)
         elif letters == word:
-            own = self.model.tokenize(word.lower())
+            own = self.model.tokenize(word.translate(self.forms))
             ids = struct.pack(f"<{len(own)}I", *[token.id for token in own])
         else:
-            ids = self[letters] + self.whole(word[len(letters):])
+            ids = self[letters] + self[word[len(letters):]]
         self[word] = ids
         return ids
 
