@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from oracle import data_dir
-from tickwatch.operators import decode
+from tickwatch.operators import decode, sequence
 from tickwatch.sources import storage, tables
 from tickwatch.jobs import backfill
 from tickwatch.plans import baselines, dashboard, detection, feeds, returns
@@ -88,3 +88,12 @@ def test_a_query_that_uses_returns_twice_decodes_the_feed_once(spark):
             assert plan(fn(spark, data_dir("sf0.001"))).count("explode(array(from_json") == 1, fn.__name__
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_tasks_over_a_feed_grow_in_number_with_its_length(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "TASK_BYTES", 10_000)
+    feed = tables.table_path(data_dir("sf0.001"), "stock_feed")
+    tasks = storage.input_bytes(spark.read.parquet(feed)) // 10_000
+    assert tasks > spark.sparkContext.defaultParallelism
+    for fn in (returns.percent_returns, dashboard.price_series_export):
+        assert f", {tasks}), REPARTITION_BY_NUM" in plan(fn(spark, data_dir("sf0.001"))), fn.__name__

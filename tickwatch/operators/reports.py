@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickwatch.functions import labels as L
 from tickwatch.functions import prices as P
 from tickwatch.functions import timecols as TC
-from tickwatch.operators.sequence import DEFAULT_BUCKET_MS, number_in_sequence
+from tickwatch.operators.sequence import DEFAULT_BUCKET_MS, deal, number_in_sequence
 
 # Dashboard defaults: the form offers intensities 3 to 10.
 DEFAULT_INTENSITY = 3.0
@@ -126,7 +126,7 @@ def series_export(prices: DataFrame, price_col: str = "ask_price") -> DataFrame:
     whole history; entries are sorted by (time, seq) inside the array.
     """
     point = F.struct(F.col("time"), F.col("seq"), F.col(price_col).alias("price"))
-    grouped = (prices.withColumn("day", TC.utc_date(F.col("time")))
+    grouped = (deal(prices.withColumn("day", TC.utc_date(F.col("time"))), "code", "day")
                .groupBy("code", "day").agg(F.array_sort(F.collect_list(point)).alias("pts")))
     return grouped.select(
         "code", "day",
