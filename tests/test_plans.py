@@ -8,7 +8,7 @@ from oracle import data_dir
 from tickwatch.operators import decode, sequence
 from tickwatch.sources import storage, tables
 from tickwatch.jobs import backfill
-from tickwatch.plans import baselines, dashboard, detection, feeds, returns
+from tickwatch.plans import bars, baselines, dashboard, detection, feeds, returns
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -95,5 +95,5 @@ def test_tasks_over_a_feed_grow_in_number_with_its_length(spark, monkeypatch):
     feed = tables.table_path(data_dir("sf0.001"), "stock_feed")
     tasks = storage.input_bytes(spark.read.parquet(feed)) // 10_000
     assert tasks > spark.sparkContext.defaultParallelism
-    for fn in (returns.percent_returns, dashboard.price_series_export):
+    for fn in (returns.percent_returns, dashboard.price_series_export, bars.price_bars):
         assert f", {tasks}), REPARTITION_BY_NUM" in plan(fn(spark, data_dir("sf0.001"))), fn.__name__

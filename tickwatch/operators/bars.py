@@ -9,6 +9,7 @@ from tickwatch.functions import prices as P
 from tickwatch.functions import timecols as TC
 from tickwatch.operators import baselines as B
 from tickwatch.operators.returns import mid_and_spread
+from tickwatch.operators.sequence import deal
 
 BAR_MS = 300_000
 
@@ -22,7 +23,7 @@ def price_bars(quotes: DataFrame, width_ms: int = BAR_MS) -> DataFrame:
     placed = mid_and_spread(quotes).where("mid_price > 0").select(
         "code", TC.floor_to(F.col("time"), width_ms).alias("bar_start"), "time", "seq", "mid_price")
     first = F.struct("time", "seq", "mid_price")
-    return (placed.repartition("code", "bar_start").dropDuplicates(["code", "bar_start", "seq"])
+    return (deal(placed, "code", "bar_start").dropDuplicates(["code", "bar_start", "seq"])
             .groupBy("code", "bar_start")
             .agg(F.min(first)["mid_price"].alias("open"), F.max("mid_price").alias("high"),
                  F.min("mid_price").alias("low"), F.max(first)["mid_price"].alias("close"),
